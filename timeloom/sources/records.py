@@ -54,7 +54,7 @@ def latest_records(records: DataFrame, key: str = "id", version: str = "last_upd
     )
 
 
-def _project_artist_columns(records: DataFrame) -> DataFrame:
+def artist_projection(records: DataFrame) -> DataFrame:
     """Map artist record columns onto the raw_artists shape (no filtering, no de-duplication)."""
     members = F.transform(
         F.filter(F.coalesce(F.col("relations"), F.array()), lambda r: r["type"] == F.lit(MEMBER_RELATION)),
@@ -86,12 +86,12 @@ def project_artists(artist_records: DataFrame) -> DataFrame:
     so only the fields a build reads travel over the network. The type filter is applied after,
     because it must judge the latest version, not any version.
     """
-    projected = _project_artist_columns(artist_records)
+    projected = artist_projection(artist_records)
     latest = latest_records(projected, key="mbid")
     return latest.where(F.col("type").isin(*BAND_TYPES)).drop("last_updated")
 
 
-def _project_release_columns(records: DataFrame) -> DataFrame:
+def release_projection(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("id").alias("mbid"),
         "title",
@@ -105,5 +105,5 @@ def _project_release_columns(records: DataFrame) -> DataFrame:
 
 def project_release_groups(release_group_records: DataFrame) -> DataFrame:
     """raw_release_groups: the latest version of each release group whose primary type is Album."""
-    latest = latest_records(_project_release_columns(release_group_records), key="mbid")
+    latest = latest_records(release_projection(release_group_records), key="mbid")
     return latest.where(F.col("primary_type") == F.lit("Album")).drop("primary_type", "last_updated")
