@@ -13,12 +13,14 @@ from timeloom.operators import albums as alb
 from timeloom.operators import analyses, checks, dates, genres, graph, lifespan, timeline
 from timeloom.params import DEFAULT_CONTRACT, DEFAULT_PARAMS
 from timeloom.plans.build import Build, build, load_inputs
-from timeloom.session import apply_recommended_conf
+from timeloom.session import apply_recommended_conf, fresh_work_dir
 
 
-def _build(spark: SparkSession, data_dir: str, persist: bool = False) -> Build:
+def _build(spark: SparkSession, data_dir: str, staged: bool = False) -> Build:
+    """The build of a data folder; `staged` materialises shared tables in a fresh work folder."""
     apply_recommended_conf(spark)
-    return build(load_inputs(spark, data_dir), DEFAULT_PARAMS, persist=persist)
+    stage_dir = fresh_work_dir(spark, "build") if staged else None
+    return build(load_inputs(spark, data_dir), DEFAULT_PARAMS, stage_dir=stage_dir)
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -180,7 +182,7 @@ def run_check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir, persist=True)
+    b = _build(spark, data_dir, staged=True)
     return checks.validate(checks.Tables.from_build(b), DEFAULT_CONTRACT)
 
 
@@ -228,3 +230,100 @@ duplicate_member = _check_job("duplicate_member")
 corrections_file_too_large = _check_job("corrections_file_too_large")
 corrections_invalid = _check_job("corrections_invalid")
 corrections_duplicate = _check_job("corrections_duplicate")
+
+
+# ---- dump ingestion -------------------------------------------------------------------------
+
+def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from timeloom.sources import dump
+    from timeloom.sources.records import table_path
+
+    apply_recommended_conf(spark)
+    return dump.read_dump_lines(spark, table_path(data_dir, "dump_lines"))
+
+
+def parse_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from timeloom.sources import dump
+
+    return dump.parse_dump_lines(_dump_lines(spark, data_dir))
+
+
+def _extract(spark: SparkSession, data_dir: str) -> str:
+    from timeloom.sources import dump
+
+    out = fresh_work_dir(spark, "extract")
+    dump.extract_dump(spark, _dump_lines(spark, data_dir), out)
+    return out
+
+
+def extract_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage both archives into a fresh work folder; return the counts record read back."""
+    from timeloom.schemas import EXTRACTION_COUNTS
+
+    out = _extract(spark, data_dir)
+    return spark.read.schema(EXTRACTION_COUNTS).json(f"{out}/extraction_counts")
+
+
+def reconcile_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from timeloom.sources import dump
+
+    return dump.reconcile_extraction(spark, _extract(spark, data_dir))
+
+
+# ---- release --------------------------------------------------------------------------------
+
+def write_release_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven tables into a fresh release folder; report rows and sortedness read back."""
+    from timeloom.plans import release
+
+    b = _build(spark, data_dir, staged=True)
+    out = fresh_work_dir(spark, "release")
+    paths = release.write_release_tables(release.published_tables(b), out)
+    parts = [release.verify_sorted(spark, paths[n], k).select(F.lit(n).alias("name"), "rows", "sorted")
+             for n, k in release.TABLE_KEYS.items()]
+    res = parts[0]
+    for q in parts[1:]:
+        res = res.unionByName(q)
+    return res
+
+
+def write_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from timeloom.plans import release
+
+    b = _build(spark, data_dir, staged=True)
+    out = fresh_work_dir(spark, "exports")
+    paths = release.write_exports(release.published_tables(b), out)
+    return release.export_rows(spark, paths)
+
+
+def _publish(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    from timeloom.plans import release
+    from timeloom.sources import dump
+
+    staged = _extract(spark, data_dir)
+    verdict = dump.reconcile_extraction(spark, staged).first().asDict()
+    b = _build(spark, data_dir, staged=True)
+    out = fresh_work_dir(spark, "release")
+    rows = release.publish(spark, b, out, reconcile=verdict, dump_id=data_dir.rstrip("/").rsplit("/", 1)[-1])
+    return out, rows
+
+
+def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate and publish into a fresh release folder; (name, rows) per table, read back."""
+    from timeloom.plans.release import TABLE_KEYS
+
+    out, _ = _publish(spark, data_dir)
+    parts = [spark.read.parquet(f"{out}/tables/{n}").agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(n).alias("name"), "rows")
+             for n in TABLE_KEYS]
+    res = parts[0]
+    for q in parts[1:]:
+        res = res.unionByName(q)
+    return res
+
+
+def release_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, then return the manifest (written last) as (section, value) rows, where value
+    is the section's JSON text (objects) or plain value."""
+    out, _ = _publish(spark, data_dir)
+    text = spark.read.text(f"{out}/manifest")
+    return text.select(F.explode(F.from_json("value", "map<string,string>")).alias("section", "value"))

@@ -361,13 +361,17 @@ CHECKS: dict[str, Callable[[Tables, CheckContract], DataFrame]] = {
 }
 
 
+def violation_counts(t: Tables, c: CheckContract = DEFAULT_CONTRACT) -> dict[str, int]:
+    """Violations per check, each counted by its own small job.
+
+    Keeping the checks apart keeps every plan small (one union of 35 recomputations would be
+    planned and shown as one enormous query); only the 35 counters reach the driver.
+    """
+    return {name: fn(t, c).count() for name, fn in CHECKS.items()}
+
+
 def validate(t: Tables, c: CheckContract = DEFAULT_CONTRACT) -> DataFrame:
-    """(check, violations) for every failing check, as one union of per-check counts."""
-    parts = [
-        fn(t, c).agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
-        for name, fn in CHECKS.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("violations") > 0).select("check", F.col("violations").cast("long"))
+    """(check, violations) for every failing check; empty when the release is clean."""
+    spark = t.bands.sparkSession
+    failing = [(name, n) for name, n in violation_counts(t, c).items() if n > 0]
+    return spark.createDataFrame(failing, "check string, violations bigint")

@@ -7,15 +7,14 @@
     bands + genres -> density;  bands + genres + bounds -> frieze
     raw_artists -> members;  members + frieze -> lineage
 
-`build()` returns lazy DataFrames. `build(..., persist=True)` materialises the tables many later steps
-read (bands, genres, frieze, members...) once, so checks and writers do not recompute them.
+`build()` returns lazy DataFrames. `build(..., stage_dir=...)` materialises the tables many later
+steps read (bands, genres, frieze, members...) once, so checks and writers do not recompute them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,63 +81,64 @@ def eligible_set(genres_df: DataFrame) -> DataFrame:
     return bounded_broadcast(genres.eligible_genres(genres_df), MAX_BROADCAST_GENRES)
 
 
-def assemble_bands(dated: DataFrame, raw_artists: DataFrame, bounds: DataFrame, p: BuildParams) -> DataFrame:
-    """The published bands table (plus the internal begin_below_min_year flag dropped here)."""
-    b = bounds.withColumnRenamed("mbid", "_bm")
-    joined = dated.join(b, dated["mbid"] == b["_bm"], "left")
-    with_life = lifespan.with_lifespan(joined)
-    out = with_life.select(
-        "mbid", "name", "type", "y0_declared", "y_end_declared", "ended", "country", "begin_area",
-        sort_genres("genres").alias("genres"), "y_first_album", "y_last_album",
-        "y0", "y0_source", "y_end", "y_end_source",
-    ).withColumn("y_presence_end", lifespan.presence_end(p))
-    return out
-
-
-def build(inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, persist: bool = False) -> Build:
-    raw_artists, raw_rgs, corr = inputs.raw_artists, inputs.raw_release_groups, inputs.corrections
-    if persist:
-        raw_artists = raw_artists.persist(StorageLevel.MEMORY_AND_DISK)
-        raw_rgs = raw_rgs.persist(StorageLevel.MEMORY_AND_DISK)
+def _stager(stage_dir: str | None):
+    """Return stage(df, name): identity without a stage folder; otherwise write df as Parquet
+    under stage_dir/name and read it back. Reading back cuts the plan (later queries plan a
+    scan, not the whole lineage) and keeps the table on shared storage, so losing an executor
+    does not force a recomputation from the raw records."""
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        if stage_dir is None:
+            return df
+        path = f"{stage_dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    return stage
+
+
+def build(inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None) -> Build:
+    """All release tables from the raw inputs.
+
+    Without stage_dir the result is one lazy plan per table (right for a single query). With
+    stage_dir, tables read by several later steps are materialised there once.
+    """
+    stage = _stager(stage_dir)
+    raw_artists = stage(inputs.raw_artists, "raw_artists")
+    raw_rgs = stage(inputs.raw_release_groups, "raw_release_groups")
+    corr = inputs.corrections
     corrected = dates.apply_corrections(raw_artists, corr)
     dated = dates.with_declared_years(corrected, p)
-    candidates = alb.candidate_releases(raw_rgs, p)
-    if persist:
-        dated = dated.persist(StorageLevel.MEMORY_AND_DISK)
-        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-    albums = alb.albums(candidates, raw_artists)
+    candidates = stage(alb.candidate_releases(raw_rgs, p), "candidates")
+    albums = stage(alb.albums(candidates, raw_artists), "albums")
     bounds = alb.album_bounds(raw_artists, albums)
-    if persist:
-        albums = albums.persist(StorageLevel.MEMORY_AND_DISK)
-        bounds = bounds.persist(StorageLevel.MEMORY_AND_DISK)
-    lifespans = lifespan.with_lifespan(dated.join(bounds.withColumnRenamed("mbid", "_bm"), F.col("mbid") == F.col("_bm"), "left"))
-    bands = assemble_bands(dated, raw_artists, bounds, p)
-    if persist:
-        bands = bands.persist(StorageLevel.MEMORY_AND_DISK)
+    lifespans = stage(
+        lifespan.with_lifespan(dated.join(bounds.withColumnRenamed("mbid", "_bm"), F.col("mbid") == F.col("_bm"), "left").drop("_bm")),
+        "lifespans",
+    )
+    bands = stage(
+        lifespans.select(
+            "mbid", "name", "type", "y0_declared", "y_end_declared", "ended", "country", "begin_area",
+            sort_genres("genres").alias("genres"), "y_first_album", "y_last_album",
+            "y0", "y0_source", "y_end", "y_end_source",
+        ).withColumn("y_presence_end", lifespan.presence_end(p)),
+        "bands",
+    )
+    bounds = lifespans.select("mbid", "y_first_album", "y_last_album", "n_albums") if stage_dir else bounds
     vocabulary = genres.genre_vocabulary(raw_artists)
     reliability = genres.genre_reliability(candidates, raw_artists, vocabulary)
     eligibility = genres.genre_eligibility(reliability, p)
-    genres_df = genres.genres_table(vocabulary, reliability, eligibility)
-    if persist:
-        genres_df = genres_df.persist(StorageLevel.MEMORY_AND_DISK)
-        eligible = eligible_set(genres_df)
-    else:
-        eligible = genres.eligible_genres(genres_df)
-    density = genres.genre_density(bands, eligible, p)
-    frieze = timeline.frieze_timeline(bands, eligible, bounds)
-    members = graph.band_members(raw_artists)
-    if persist:
-        frieze = frieze.persist(StorageLevel.MEMORY_AND_DISK)
-        members = members.persist(StorageLevel.MEMORY_AND_DISK)
-    lineage = graph.member_lineage(members, frieze)
-    out = Build(
+    genres_df = stage(genres.genres_table(vocabulary, reliability, eligibility), "genres")
+    eligible = eligible_set(genres_df) if stage_dir else genres.eligible_genres(genres_df)
+    density = stage(genres.genre_density(bands, eligible, p), "density")
+    frieze = stage(timeline.frieze_timeline(bands, eligible, bounds), "frieze")
+    members = stage(graph.band_members(raw_artists), "members")
+    lineage = stage(graph.member_lineage(members, frieze), "lineage")
+    return Build(
         raw_artists=raw_artists, raw_release_groups=raw_rgs, corrections=corr, corrected=corrected,
-        dated=dated, candidates=candidates, albums=albums, bounds=bounds, lifespans=lifespans,
-        bands=bands, presence=lifespan.presence(bands), vocabulary=genres_df.select("genre_mbid", "name", "n_bands"),
-        reliability=reliability, eligibility=eligibility, genres=genres_df, density=density,
-        frieze=frieze, members=members, lineage=lineage, params=p,
+        dated=lifespans if stage_dir else dated, candidates=candidates, albums=albums, bounds=bounds,
+        lifespans=lifespans, bands=bands, presence=lifespan.presence(bands),
+        vocabulary=genres_df.select("genre_mbid", "name", "n_bands"),
+        reliability=genres_df.select("genre_mbid", "n_candidate_credits", "multi_artist_drop_pct") if stage_dir else reliability,
+        eligibility=genres_df.select("genre_mbid", "density_eligible") if stage_dir else eligibility,
+        genres=genres_df, density=density, frieze=frieze, members=members, lineage=lineage, params=p,
     )
-    if persist:
-        out.density = out.density.persist(StorageLevel.MEMORY_AND_DISK)
-        out.lineage = out.lineage.persist(StorageLevel.MEMORY_AND_DISK)
-    return out

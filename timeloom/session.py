@@ -18,13 +18,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "timeloom") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "timeloom",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session for local runs and tests (UI off, few shuffle partitions)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in RECOMMENDED_CONF.items():

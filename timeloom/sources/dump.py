@@ -86,30 +86,35 @@ def _genre_without_votes() -> Column:
     return F.coalesce(missing, F.lit(False))
 
 
-def staged_artists(records: DataFrame) -> DataFrame:
-    """Kept artist record lines projected onto the raw_artists shape (no de-duplication).
+def staged_artists(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kept artist record lines projected onto the raw_artists shape (no de-duplication),
+    followed by the line's `keep` columns.
 
     A kept artist with a genre lacking its vote count fails the job, as a broken dump must.
     """
     parsed = records.select(
+        *keep,
         F.when(_genre_without_votes(), F.raise_error(F.lit("artist record has a genre without a vote count"))).alias("_guard"),
         F.from_json("text", DUMP_ARTIST, JSON_OPTIONS).alias("r"),
     )
     shaped = parsed.select(
+        *keep,
         "_guard",
         F.col("r.id").alias("id"), F.col("r.name").alias("name"), F.col("r.type").alias("type"),
         F.col("r.country").alias("country"), F.col("r.`life-span`").alias("life_span"),
         F.col("r.`begin-area`").alias("begin_area"), F.col("r.genres").alias("genres"),
         F.col("r.relations").alias("relations"), F.lit(None).cast("timestamp").alias("last_updated"),
     )
-    projected = artist_projection(shaped.where(F.col("_guard").isNull()))
+    projected = artist_projection(shaped.where(F.col("_guard").isNull()), keep)
     return projected.drop("last_updated")
 
 
-def staged_release_groups(records: DataFrame) -> DataFrame:
-    """Kept release-group record lines projected onto the raw_release_groups shape."""
-    parsed = records.select(F.from_json("text", DUMP_RELEASE_GROUP, JSON_OPTIONS).alias("r"))
+def staged_release_groups(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kept release-group record lines projected onto the raw_release_groups shape, followed
+    by the line's `keep` columns."""
+    parsed = records.select(*keep, F.from_json("text", DUMP_RELEASE_GROUP, JSON_OPTIONS).alias("r"))
     shaped = parsed.select(
+        *keep,
         F.col("r.id").alias("id"), F.col("r.title").alias("title"),
         F.col("r.`primary-type`").alias("primary_type"),
         F.col("r.`first-release-date`").alias("first_release_date"),
@@ -117,7 +122,7 @@ def staged_release_groups(records: DataFrame) -> DataFrame:
         F.col("r.`artist-credit`").alias("artist_credit"),
         F.lit(None).cast("timestamp").alias("last_updated"),
     )
-    return release_projection(shaped).drop("primary_type", "last_updated")
+    return release_projection(shaped, keep).drop("primary_type", "last_updated")
 
 
 def extraction_metrics(classified: DataFrame):

@@ -54,8 +54,9 @@ def latest_records(records: DataFrame, key: str = "id", version: str = "last_upd
     )
 
 
-def artist_projection(records: DataFrame) -> DataFrame:
-    """Map artist record columns onto the raw_artists shape (no filtering, no de-duplication)."""
+def artist_projection(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map artist record columns onto the raw_artists shape (no filtering, no de-duplication);
+    `keep` columns of the input are carried after them."""
     members = F.transform(
         F.filter(F.coalesce(F.col("relations"), F.array()), lambda r: r["type"] == F.lit(MEMBER_RELATION)),
         lambda r: F.struct(r["artist"]["id"].alias("mbid"), r["begin"].alias("begin"), r["end"].alias("end")),
@@ -76,6 +77,7 @@ def artist_projection(records: DataFrame) -> DataFrame:
         genres.alias("genres"),
         members.alias("members"),
         "last_updated",
+        *keep,
     )
 
 
@@ -91,7 +93,9 @@ def project_artists(artist_records: DataFrame) -> DataFrame:
     return latest.where(F.col("type").isin(*BAND_TYPES)).drop("last_updated")
 
 
-def release_projection(records: DataFrame) -> DataFrame:
+def release_projection(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map release-group record columns onto the raw_release_groups shape (plus primary_type,
+    last_updated and the `keep` columns)."""
     return records.select(
         F.col("id").alias("mbid"),
         "title",
@@ -100,6 +104,7 @@ def release_projection(records: DataFrame) -> DataFrame:
         F.transform(F.coalesce(F.col("artist_credit"), F.array()), lambda c: c["artist"]["id"]).alias("artists"),
         "primary_type",
         "last_updated",
+        *keep,
     )
 
 
