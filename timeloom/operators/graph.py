@@ -109,8 +109,10 @@ def lineage_descendants(spark: SparkSession, lineage: DataFrame, max_rounds: int
     reach = edges
     delta = edges
     for step in range(1, max_rounds + 1):
-        ext = delta.alias("d").join(edges.alias("e"), F.col("d.dst") == F.col("e.src"), "inner").select(
-            F.col("d.src").alias("src"), F.col("e.dst").alias("dst")
+        frontier = delta.select(F.col("src").alias("_from"), F.col("dst").alias("_via"))
+        step_edges = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
+        ext = frontier.join(step_edges, "_via", "inner").select(
+            F.col("_from").alias("src"), F.col("_to").alias("dst")
         ).distinct()
         new = ext.join(reach, ["src", "dst"], "left_anti")
         new = _cut(new, step, every=1)
@@ -123,8 +125,9 @@ def lineage_descendants(spark: SparkSession, lineage: DataFrame, max_rounds: int
     depth = edges.select("src").distinct().withColumn("depth", F.lit(1))
     depth = depth.checkpoint(eager=True)
     for step in range(1, max_rounds + 1):
-        succ = edges.join(depth.withColumnRenamed("src", "dst").withColumnRenamed("depth", "d2"), "dst", "inner")
-        best = succ.groupBy("src").agg((F.max("d2") + F.lit(1)).alias("cand"))
+        succ_depth = depth.select(F.col("src").alias("_succ"), F.col("depth").alias("_d2"))
+        links = edges.select(F.col("src").alias("_node"), F.col("dst").alias("_succ"))
+        best = links.join(succ_depth, "_succ", "inner").groupBy(F.col("_node").alias("src")).agg((F.max("_d2") + F.lit(1)).alias("cand"))
         nxt = depth.join(best, "src", "left").select(
             "src", F.greatest(F.col("depth"), F.coalesce(F.col("cand"), F.col("depth"))).alias("depth"),
             (F.col("cand") > F.col("depth")).alias("_changed"),

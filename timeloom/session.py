@@ -19,8 +19,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "timeloom",
-                  driver_memory: str = "8g") -> SparkSession:
-    """A session for local runs and tests (UI off, few shuffle partitions)."""
+                  driver_memory: str = "8g", checkpoint_dir: str | None = None) -> SparkSession:
+    """A session for local runs and tests (UI off, few shuffle partitions).
+
+    checkpoint_dir sets `spark.checkpoint.dir` (a startup setting) when given.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -31,6 +34,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -48,21 +53,18 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from `spark.checkpoint.dir` (or the context's checkpoint dir). Only a local session
-    without one gets a fresh temporary folder; a cluster session without one is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    Read from the `spark.checkpoint.dir` setting (or the context's checkpoint dir). Only a
+    local session without one gets a fresh temporary folder; a cluster session without one is
+    an error, because a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running timeloom jobs")
         root = tempfile.mkdtemp(prefix="timeloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
