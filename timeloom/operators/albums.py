@@ -15,8 +15,8 @@ def has_value(arr: Column, value: str) -> Column:
 
 
 def credited_ids(artists: Column) -> Column:
-    """Distinct non-NULL credited ids. NULLs are dropped first, so [a, NULL] is one artist."""
-    return F.array_distinct(F.array_compact(artists))
+    """Distinct non-NULL credited ids, sorted. NULLs are dropped first, so [a, NULL] is one artist."""
+    return F.array_sort(F.array_distinct(F.array_compact(artists)))
 
 
 def candidate_releases(raw_release_groups: DataFrame, p: BuildParams = DEFAULT_PARAMS) -> DataFrame:
