@@ -115,11 +115,11 @@ def genre_density(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- timeline and graph ---------------------------------------------------------------------
 
 def frieze_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).frieze.select(*timeline.FRIEZE_COLUMNS)
+    return _build(spark, data_dir, staged=True).frieze.select(*timeline.FRIEZE_COLUMNS)
 
 
 def frieze_genre_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir)
+    b = _build(spark, data_dir, staged=True)
     return timeline.frieze_genre_positions(b.frieze, b.bands, b.vocabulary)
 
 
@@ -128,21 +128,21 @@ def band_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir).lineage
+    return _build(spark, data_dir, staged=True).lineage
 
 
 def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.lineage_components(spark, _build(spark, data_dir).lineage)
+    return graph.lineage_components(spark, _build(spark, data_dir, staged=True).lineage)
 
 
 def lineage_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.lineage_descendants(spark, _build(spark, data_dir).lineage)
+    return graph.lineage_descendants(spark, _build(spark, data_dir, staged=True).lineage)
 
 
 # ---- analyses -------------------------------------------------------------------------------
 
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir)
+    b = _build(spark, data_dir, staged=True)
     return analyses.coverage_profile(b.bands, b.bounds, b.density, b.lineage)
 
 
@@ -178,7 +178,7 @@ def approx_genre_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Violating rows of one named check over a fresh build of the data folder."""
-    return checks.CHECKS[name](checks.Tables.from_build(_build(spark, data_dir)), DEFAULT_CONTRACT)
+    return checks.CHECKS[name](checks.Tables.from_build(_build(spark, data_dir, staged=True)), DEFAULT_CONTRACT)
 
 
 def validate_release(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,32 +21,32 @@ UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z
 
 
 class Tables:
-    """The tables the checks read. Any attribute may be swapped for a corrupted copy in tests."""
-
-    def __init__(self, bands, albums, genres, density, presence, frieze, members, lineage,
-                 corrections, raw_artists, raw_release_groups):
-        self.bands = bands
-        self.albums = albums
-        self.genres = genres
-        self.density = density
-        self.presence = presence
-        self.frieze = frieze
-        self.members = members
-        self.lineage = lineage
-        self.corrections = corrections
-        self.raw_artists = raw_artists
-        self.raw_release_groups = raw_release_groups
+    """The tables the checks read, taken from a build on first use.
+
+    Any table may be swapped for a corrupted copy (`replace`), which is how the checks are
+    tested; only the tables a check reads are ever planned.
+    """
+
+    NAMES = ("bands", "albums", "genres", "density", "presence", "frieze", "members", "lineage",
+             "corrections", "raw_artists", "raw_release_groups")
+
+    def __init__(self, source=None, **tables):
+        self._source = source
+        self._tables = dict(tables)
+
+    def __getattr__(self, name):
+        if name.startswith("_") or name not in Tables.NAMES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = getattr(self._source, name)
+        return self._tables[name]
 
     @classmethod
     def from_build(cls, b) -> "Tables":
-        return cls(b.bands, b.albums, b.genres, b.density, b.presence, b.frieze, b.members, b.lineage,
-                   b.corrections, b.raw_artists, b.raw_release_groups)
+        return cls(source=b)
 
     def replace(self, **kw) -> "Tables":
-        t = Tables(**self.__dict__)
-        for k, v in kw.items():
-            setattr(t, k, v)
-        return t
+        return Tables(self._source, **{**self._tables, **kw})
 
 
 def _outside(col, lo: int, hi: int):

@@ -13,7 +13,8 @@ steps read (bands, genres, frieze, members...) once, so checks and writers do no
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,36 +47,6 @@ def load_inputs(spark: SparkSession, data_dir: str, corrections_path: str | None
     return RawInputs(artists, releases, corr)
 
 
-@dataclass
-class Build:
-    raw_artists: DataFrame
-    raw_release_groups: DataFrame
-    corrections: DataFrame
-    corrected: DataFrame
-    dated: DataFrame
-    candidates: DataFrame
-    albums: DataFrame
-    bounds: DataFrame
-    lifespans: DataFrame
-    bands: DataFrame
-    presence: DataFrame
-    vocabulary: DataFrame
-    reliability: DataFrame
-    eligibility: DataFrame
-    genres: DataFrame
-    density: DataFrame
-    frieze: DataFrame
-    members: DataFrame
-    lineage: DataFrame
-    params: BuildParams
-
-    def unpersist(self) -> None:
-        for f in fields(self):
-            value = getattr(self, f.name)
-            if isinstance(value, DataFrame):
-                value.unpersist()
-
-
 def eligible_set(genres_df: DataFrame) -> DataFrame:
     """Density-eligible genre ids, broadcast once their count is checked."""
     return bounded_broadcast(genres.eligible_genres(genres_df), MAX_BROADCAST_GENRES)
@@ -96,49 +67,120 @@ def _stager(stage_dir: str | None):
     return stage
 
 
-def build(inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None) -> Build:
-    """All release tables from the raw inputs.
+class Build:
+    """All release tables of one build, each constructed on first use.
 
-    Without stage_dir the result is one lazy plan per table (right for a single query). With
-    stage_dir, tables read by several later steps are materialised there once.
+    Without stage_dir every table is a lazy plan (right for a single query, which then plans
+    only what it reads). With stage_dir, tables read by several later steps are materialised
+    there once, on first use, and later steps read them back.
     """
-    stage = _stager(stage_dir)
-    raw_artists = stage(inputs.raw_artists, "raw_artists")
-    raw_rgs = stage(inputs.raw_release_groups, "raw_release_groups")
-    corr = inputs.corrections
-    corrected = dates.apply_corrections(raw_artists, corr)
-    dated = dates.with_declared_years(corrected, p)
-    candidates = stage(alb.candidate_releases(raw_rgs, p), "candidates")
-    albums = stage(alb.albums(candidates, raw_artists), "albums")
-    bounds = alb.album_bounds(raw_artists, albums)
-    lifespans = stage(
-        lifespan.with_lifespan(dated.join(bounds.withColumnRenamed("mbid", "_bm"), F.col("mbid") == F.col("_bm"), "left").drop("_bm")),
-        "lifespans",
-    )
-    bands = stage(
-        lifespans.select(
+
+    def __init__(self, inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None):
+        self.inputs = inputs
+        self.params = p
+        self.stage_dir = stage_dir
+        self._stage = _stager(stage_dir)
+
+    @cached_property
+    def raw_artists(self) -> DataFrame:
+        return self._stage(self.inputs.raw_artists, "raw_artists")
+
+    @cached_property
+    def raw_release_groups(self) -> DataFrame:
+        return self._stage(self.inputs.raw_release_groups, "raw_release_groups")
+
+    @cached_property
+    def corrections(self) -> DataFrame:
+        return self.inputs.corrections
+
+    @cached_property
+    def corrected(self) -> DataFrame:
+        return dates.apply_corrections(self.raw_artists, self.corrections)
+
+    @cached_property
+    def dated(self) -> DataFrame:
+        return self.lifespans if self.stage_dir else dates.with_declared_years(self.corrected, self.params)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        return self._stage(alb.candidate_releases(self.raw_release_groups, self.params), "candidates")
+
+    @cached_property
+    def albums(self) -> DataFrame:
+        return self._stage(alb.albums(self.candidates, self.raw_artists), "albums")
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        if self.stage_dir:
+            return self.lifespans.select("mbid", "y_first_album", "y_last_album", "n_albums")
+        return alb.album_bounds(self.raw_artists, self.albums)
+
+    @cached_property
+    def lifespans(self) -> DataFrame:
+        dated = dates.with_declared_years(self.corrected, self.params)
+        bounds = alb.album_bounds(self.raw_artists, self.albums).withColumnRenamed("mbid", "_bm")
+        joined = dated.join(bounds, F.col("mbid") == F.col("_bm"), "left").drop("_bm")
+        return self._stage(lifespan.with_lifespan(joined), "lifespans")
+
+    @cached_property
+    def bands(self) -> DataFrame:
+        out = self.lifespans.select(
             "mbid", "name", "type", "y0_declared", "y_end_declared", "ended", "country", "begin_area",
             sort_genres("genres").alias("genres"), "y_first_album", "y_last_album",
             "y0", "y0_source", "y_end", "y_end_source",
-        ).withColumn("y_presence_end", lifespan.presence_end(p)),
-        "bands",
-    )
-    bounds = lifespans.select("mbid", "y_first_album", "y_last_album", "n_albums") if stage_dir else bounds
-    vocabulary = genres.genre_vocabulary(raw_artists)
-    reliability = genres.genre_reliability(candidates, raw_artists, vocabulary)
-    eligibility = genres.genre_eligibility(reliability, p)
-    genres_df = stage(genres.genres_table(vocabulary, reliability, eligibility), "genres")
-    eligible = eligible_set(genres_df) if stage_dir else genres.eligible_genres(genres_df)
-    density = stage(genres.genre_density(bands, eligible, p), "density")
-    frieze = stage(timeline.frieze_timeline(bands, eligible, bounds), "frieze")
-    members = stage(graph.band_members(raw_artists), "members")
-    lineage = stage(graph.member_lineage(members, frieze), "lineage")
-    return Build(
-        raw_artists=raw_artists, raw_release_groups=raw_rgs, corrections=corr, corrected=corrected,
-        dated=lifespans if stage_dir else dated, candidates=candidates, albums=albums, bounds=bounds,
-        lifespans=lifespans, bands=bands, presence=lifespan.presence(bands),
-        vocabulary=genres_df.select("genre_mbid", "name", "n_bands"),
-        reliability=genres_df.select("genre_mbid", "n_candidate_credits", "multi_artist_drop_pct") if stage_dir else reliability,
-        eligibility=genres_df.select("genre_mbid", "density_eligible") if stage_dir else eligibility,
-        genres=genres_df, density=density, frieze=frieze, members=members, lineage=lineage, params=p,
-    )
+        ).withColumn("y_presence_end", lifespan.presence_end(self.params))
+        return self._stage(out, "bands")
+
+    @cached_property
+    def presence(self) -> DataFrame:
+        return lifespan.presence(self.bands)
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        if self.stage_dir:
+            return self.genres.select("genre_mbid", "name", "n_bands")
+        return genres.genre_vocabulary(self.raw_artists)
+
+    @cached_property
+    def reliability(self) -> DataFrame:
+        if self.stage_dir:
+            return self.genres.select("genre_mbid", "n_candidate_credits", "multi_artist_drop_pct")
+        return genres.genre_reliability(self.candidates, self.raw_artists, self.vocabulary)
+
+    @cached_property
+    def eligibility(self) -> DataFrame:
+        if self.stage_dir:
+            return self.genres.select("genre_mbid", "density_eligible")
+        return genres.genre_eligibility(self.reliability, self.params)
+
+    @cached_property
+    def genres(self) -> DataFrame:
+        vocabulary = genres.genre_vocabulary(self.raw_artists)
+        reliability = genres.genre_reliability(self.candidates, self.raw_artists, vocabulary)
+        eligibility = genres.genre_eligibility(reliability, self.params)
+        return self._stage(genres.genres_table(vocabulary, reliability, eligibility), "genres")
+
+    @cached_property
+    def eligible(self) -> DataFrame:
+        return eligible_set(self.genres) if self.stage_dir else genres.eligible_genres(self.genres)
+
+    @cached_property
+    def density(self) -> DataFrame:
+        return self._stage(genres.genre_density(self.bands, self.eligible, self.params), "density")
+
+    @cached_property
+    def frieze(self) -> DataFrame:
+        return self._stage(timeline.frieze_timeline(self.bands, self.eligible, self.bounds), "frieze")
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return self._stage(graph.band_members(self.raw_artists), "members")
+
+    @cached_property
+    def lineage(self) -> DataFrame:
+        return self._stage(graph.member_lineage(self.members, self.frieze), "lineage")
+
+
+def build(inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None) -> Build:
+    """All release tables from the raw inputs (see Build)."""
+    return Build(inputs, p, stage_dir)
