@@ -7,6 +7,7 @@ them. Every check is a plain DataFrame query; `validate` counts them all in one
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -361,13 +362,19 @@ CHECKS: dict[str, Callable[[Tables, CheckContract], DataFrame]] = {
 }
 
 
-def violation_counts(t: Tables, c: CheckContract = DEFAULT_CONTRACT) -> dict[str, int]:
+def violation_counts(t: Tables, c: CheckContract = DEFAULT_CONTRACT, parallel_jobs: int = 8) -> dict[str, int]:
     """Violations per check, each counted by its own small job.
 
     Keeping the checks apart keeps every plan small (one union of 35 recomputations would be
-    planned and shown as one enormous query); only the 35 counters reach the driver.
+    planned and shown as one enormous query); only the 35 counters reach the driver. The jobs
+    are independent, so they are submitted from a few threads and Spark runs them side by side.
     """
-    return {name: fn(t, c).count() for name, fn in CHECKS.items()}
+    names = list(CHECKS)
+    for table in Tables.NAMES:
+        getattr(t, table)  # build (and stage) every input once, before the threads share them
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(lambda n: CHECKS[n](t, c).count(), names))
+    return dict(zip(names, counts))
 
 
 def validate(t: Tables, c: CheckContract = DEFAULT_CONTRACT) -> DataFrame:
