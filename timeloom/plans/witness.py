@@ -48,12 +48,10 @@ def build_from_witnesses(inputs: RawInputs, ids: DataFrame, p: BuildParams = DEF
     return build(RawInputs(artists, releases, inputs.corrections), p, stage_dir=stage_dir)
 
 
-def table_counts(b: Build) -> DataFrame:
-    """(name, rows) of the published tables of a build, counted in one job."""
+def table_counts(spark, b: Build) -> DataFrame:
+    """(name, rows) of the published tables of a build, each counted by its own job (a staged
+    build keeps every plan short); only the seven counts reach the driver."""
     from timeloom.plans.release import published_tables
 
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows") for n, df in published_tables(b).items()]
-    out = parts[0]
-    for q in parts[1:]:
-        out = out.unionByName(q)
-    return out.select("name", F.col("rows").cast("long"))
+    counts = [(name, df.count()) for name, df in published_tables(b).items()]
+    return spark.createDataFrame(counts, "name string, rows bigint")
