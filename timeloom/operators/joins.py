@@ -44,13 +44,14 @@ def salted_pairs(
     task emit about k*k/2 pairs. Keys with more than `hot_threshold` rows are split instead:
     the left side is spread over `salt_buckets` salts by a hash of the node and the right side
     is copied once per salt, so each pair is still produced exactly once but by many tasks.
-    The hot-key list has at most rows/hot_threshold entries, which bounds its broadcast.
+    The hot-key list has at most rows/hot_threshold entries; it is broadcast once its count
+    is checked, and joined by a shuffle beyond that.
 
     df: distinct rows of (key, node, order). Returns key, src node, src order, dst node, dst order.
     """
     degree = df.groupBy(key).agg(F.count(F.lit(1)).alias("_deg"))
     hot = degree.where(F.col("_deg") > hot_threshold).select(F.col(key).alias("_hot_key"))
-    hot = F.broadcast(hot)
+    hot = bounded_broadcast(hot)
     tagged = df.join(hot, df[key] == hot["_hot_key"], "left").withColumn("_hot", F.col("_hot_key").isNotNull()).drop("_hot_key")
     left = tagged.select(
         F.col(key),
