@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,11 +42,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Apply RECOMMENDED_CONF to an existing session without overriding explicit settings."""
+    explicit = spark.conf.getAll
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
+        if key not in explicit:
             spark.conf.set(key, value)
-    # UTC is required for day boundaries and timestamp reads whatever the default says.
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,8 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one run of a job."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """The path of a new, unique folder below the checkpoint root for one run of a job.
+
+    Spark creates the folder when it first writes there, on whatever file system it lies.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
