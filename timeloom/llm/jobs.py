@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeloom.llm import exact_dedup, mixing, near_join, sharding, url_filter
+from timeloom.llm import decontamination, exact_dedup, licenses, line_dedup, mixing, near_join, pii, sharding, toxicity, url_filter
 from timeloom.llm.common import word_count
 from timeloom.session import apply_recommended_conf
 from timeloom.sources.records import table_path
@@ -28,6 +28,41 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def training_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic) without every fifth document, which is held out to measure the score."""
+    return labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0).select("doc_id", "toxic")
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or reworded."""
+    return decontamination.find_benchmark(
+        _table(spark, data_dir, "documents"), "doc_id", "text", _table(spark, data_dir, "benchmark"), "item_id", "text"
+    ).withColumnsRenamed({"key": "doc_id", "item": "item_id"})
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    scored = toxicity.score_toxicity(_table(spark, data_dir, "documents"), "doc_id", "text",
+                                     training_labels(_table(spark, data_dir, "labels")))
+    return scored.select(F.col("key").alias("doc_id"), (F.crc32(F.col("key").cast("string")) % 5 == 0).alias("held_out"),
+                         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without later copies of runs of 3 or more lines."""
+    return line_dedup.delete_repeated_lines(_table(spark, data_dir, "documents"), "doc_id", "text").withColumnRenamed("key", "doc_id")
+
+
+def replace_personal_data(spark: SparkSession, data_dir: str, secret: str = "change-me") -> DataFrame:
+    """Every document with surrogates for personal data; pass a secret of your own."""
+    return pii.replace_personal_data(_table(spark, data_dir, "documents"), "doc_id", "text", secret).withColumnRenamed("key", "doc_id")
+
+
+def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"), "doc_id", "text").withColumnRenamed("key", "doc_id")
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that each document gives to a mix of sources weighted 5, 2, 1 in turn, which is as
     large as the corpus and repeats no document more than 3 times."""
@@ -42,11 +77,9 @@ def deduplicate_exact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("key").alias("doc_id"), F.col("keep_key").alias("keep_id"), "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    pages = _table(spark, data_dir, "pages")
-    labelled = url_filter.labels_from_rules(pages, "url", URL_RULES)
-    return url_filter.judge_urls(pages, "page_id", "url", labelled, URL_RULES).withColumnRenamed("key", "page_id")
+def filter_urls(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Allow or block every page by its URL; labelled: (host, path, verdict) to learn from."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), "page_id", "url", labelled, URL_RULES).withColumnRenamed("key", "page_id")
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

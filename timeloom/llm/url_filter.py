@@ -74,10 +74,3 @@ def judge_urls(pages: DataFrame, key: str, url: str, labelled: DataFrame, rules:
         own = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
     return scored.select("key", "host", "path", F.col("found.rule").alias("rule"),
                          F.coalesce("found.verdict", own).alias("verdict"), "block_score")
-
-
-def labels_from_rules(pages: DataFrame, url: str, rules: Sequence[Rule], most: int = 20_000) -> DataFrame:
-    """Labelled URLs for the model: those that a rule decides, `most` at most, picked by hash."""
-    known = (with_parts(pages.select(F.col(url).alias("url")), "url")
-             .select("host", "path", matched_rule(rules)["verdict"].alias("verdict")).where(F.col("verdict").isNotNull()))
-    return known.orderBy(F.xxhash64("host", "path"), "host", "path").limit(most)
