@@ -16,6 +16,7 @@ Exact: every pair at or above the threshold counts, though not every pair is com
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,8 +80,13 @@ def _may_miss(n: Column, percent: int) -> Column:
 
 
 def _offered(n: Column, percent: int) -> Column:
-    """Low-hash shingles that a set of n is known by: half as many again as one of which must be shared."""
-    return F.least(n, F.ceil((_may_miss(n, percent) + 1) * 3 / F.lit(2)))
+    """Low-hash shingles that a set of n is known by: twice as many as one of which must be shared."""
+    return F.least(n, (_may_miss(n, percent) + 1) * 2)
+
+
+def _size_band(n: Column, percent: int) -> Column:
+    """Sets at the threshold lie in the same or in neighbouring bands of size."""
+    return F.floor(F.log(n.cast("double")) / (math.log(100 / percent) * 1.0001)) if percent < 100 else n
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -94,7 +100,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 miss = n - -(-n * percent // 100)
                 bits = sketch(s)
                 rows.append((key, n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
-                             s[:min(n, -(-(miss + 1) * 3 // 2))].view(np.int64), n - set_bits(bits), bits))
+                             s[:min(n, 2 * (miss + 1))].view(np.int64), n - set_bits(bits), bits))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)] if rows else
                                              [pa.array([], t) for t in schema.types], schema=schema)
 
@@ -144,7 +150,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    held = staged(docs.join(wanted, F.col("key") == F.col("w"), "left_semi").mapInArrow(sets, "key long, s array<long>"), "join-sets")
+    held = staged(docs.join(wanted, F.col("key") == F.col("w"), "left_semi").mapInArrow(sets, "key long, s array<long>"), "join-whole-sets")
     a, b = (held.select(F.col("key").alias(f"k_{s}"), F.col("s").alias(f"s_{s}")) for s in "ab")
     return pairs.join(b, F.col("b") == F.col("k_b")).join(a, F.col("a") == F.col("k_a")).select("a", "b", "s_a", "s_b").mapInArrow(compare, "a long, b long")
 
@@ -161,11 +167,12 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     rows = staged(_profiles(docs, width, percent), "join-profiles")
     classes = staged(rows.where("n > 0").groupBy(F.col("print").alias("c_print")).agg(F.min("key").alias("first")), "join-classes")
-    sets = rows.join(classes, (F.col("print") == F.col("c_print")) & (F.col("key") == F.col("first")), "left_semi")
+    sets = staged(rows.join(classes, (F.col("print") == F.col("c_print")) & (F.col("key") == F.col("first")), "left_semi").drop("print"), "join-sets")
 
-    offers = sets.select("key", "n", F.explode("low").alias("shingle"))
+    offers = sets.select("key", F.explode("low").alias("shingle"))
     shared = offers.groupBy(F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("holders"), F.min("key").alias("leader")).where("holders > 1")
-    offers = staged(offers.join(shared, F.col("shingle") == F.col("s")).drop("s"), "join-offers")
+    sizes = sets.select(F.col("key").alias("s_key"), "n")
+    offers = offers.join(shared, F.col("shingle") == F.col("s")).drop("s").join(sizes, F.col("key") == F.col("s_key")).drop("s_key")
     # Offered shingles that nobody else has count towards the miss + 1; the rarest others make up the rest.
     need = _may_miss(F.col("n"), percent) + 1 - (_offered(F.col("n"), percent) - F.count(F.lit(1)).over(Window.partitionBy("key")))
     place = F.row_number().over(Window.partitionBy("key").orderBy("holders", "shingle"))
@@ -177,13 +184,15 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
     merged = staged(connected_components(links), "join-merged")
 
     # Shingles whose holders are all in one component have nothing left to compare.
-    placed = asks.join(merged, F.col("key") == F.col("node"), "left").select("shingle", "key", "asked", F.coalesce("component", "key").alias("part"))
+    placed = asks.join(merged, F.col("key") == F.col("node"), "left").select(
+        "shingle", "key", "asked", F.coalesce("component", "key").alias("part"), _size_band(F.col("n"), percent).alias("band"))
     mixed = placed.groupBy(F.col("shingle").alias("s")).agg(F.min("part").alias("p"), F.max("part").alias("q"), F.max("asked").alias("any_asked")).where("p < q and any_asked")
     placed = staged(placed.join(mixed, F.col("shingle") == F.col("s"), "left_semi"), "join-placed")
-    asking = placed.where("asked").select("shingle", F.col("part").alias("a"), F.col("key").alias("key_a"))
-    asked = placed.select(F.col("shingle").alias("s"), F.col("part").alias("b"), F.col("key").alias("key_b"))
-    across = (F.col("shingle") == F.col("s")) & (F.col("a") != F.col("b"))
-    parts = asking.select("shingle", "a").distinct().join(asked.select("s", "b").distinct(), across).select(
+    asking = placed.where("asked").select("shingle", F.col("part").alias("a"), F.col("key").alias("key_a"),
+                                          F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])).alias("band"))
+    asked = placed.select(F.col("shingle").alias("s"), F.col("part").alias("b"), F.col("key").alias("key_b"), F.col("band").alias("t"))
+    across = (F.col("shingle") == F.col("s")) & (F.col("band") == F.col("t")) & (F.col("a") != F.col("b"))
+    parts = asking.select("shingle", "band", "a").distinct().join(asked.select("s", "t", "b").distinct(), across).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     open_parts = staged(_possible(parts, _part_nodes(placed, documents), percent), "join-parts").select(F.col("a").alias("low"), F.col("b").alias("high"))
     pairs = (asking.join(asked, across)
