@@ -60,7 +60,7 @@ def _random_dag(n, m, seed):
 def test_components_and_descendants_match_brute_force(spark):
     edges = _random_dag(40, 45, 3)
     df = spark.createDataFrame([(a, b, 1) for a, b in edges], "src long, dst long, shared smallint")
-    comp = {r["i"]: (r["component"], r["size"]) for r in graph.lineage_components(spark, df).collect()}
+    comp = {r["i"]: (r["component"], r["size"]) for r in graph.lineage_components(df).collect()}
     adj = {}
     for a, b in edges:
         adj.setdefault(a, set()).add(b)

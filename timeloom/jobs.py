@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from timeloom.operators import albums as alb
 from timeloom.operators import analyses, checks, dates, genres, graph, lifespan, timeline
 from timeloom.params import DEFAULT_CONTRACT, DEFAULT_PARAMS
-from timeloom.plans.build import CURRENT_TABLES, Build, build, load_inputs
+from timeloom.plans.build import Build, build, load_inputs
 from timeloom.session import apply_recommended_conf, fresh_work_dir
 
 
@@ -20,13 +20,11 @@ def _build(spark: SparkSession, data_dir: str, staged: bool = False) -> Build:
     """The build of a data folder in a fresh work folder.
 
     staged=True materialises every shared table there on first use (for jobs that read many
-    tables or fan out, such as the checks and the graph jobs); otherwise only the two
-    current-record tables are materialised and everything else stays one lazy plan.
+    tables or fan out, such as a whole set of checks and the graph jobs); otherwise everything
+    stays one lazy plan.
     """
     apply_recommended_conf(spark)
-    stage_dir = fresh_work_dir(spark, "build") if staged else "memory"
-    return build(load_inputs(spark, data_dir), DEFAULT_PARAMS, stage_dir=stage_dir,
-                 stage_only=None if staged else CURRENT_TABLES)
+    return build(load_inputs(spark, data_dir), DEFAULT_PARAMS, stage_dir=fresh_work_dir(spark, "build") if staged else None)
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -138,7 +136,7 @@ def member_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.lineage_components(spark, _build(spark, data_dir, staged=True).lineage)
+    return graph.lineage_components(_build(spark, data_dir, staged=True).lineage)
 
 
 def lineage_descendants(spark: SparkSession, data_dir: str) -> DataFrame:

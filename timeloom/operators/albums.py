@@ -48,17 +48,24 @@ def albums(candidates: DataFrame, raw_artists: DataFrame) -> DataFrame:
     share of releases is a skewed key, which AQE's skew-join handling splits at run time.
     The band's own lifespan does not limit its albums.
     """
-    single = candidates.where(F.size("credited") == 1).select(
-        F.col("credited")[0].alias("band_mbid"), "rg_mbid", "title", "y", "soundtrack"
-    )
+    single = single_credits(candidates)
     bands = raw_artists.select(F.col("mbid").alias("_band"))
     return single.join(bands, single["band_mbid"] == bands["_band"], "left_semi")
 
 
+def single_credits(candidates: DataFrame) -> DataFrame:
+    """Candidates credited to one artist, whether or not that artist is a known band."""
+    return candidates.where(F.size("credited") == 1).select(
+        F.col("credited")[0].alias("band_mbid"), "rg_mbid", "title", "y", "soundtrack"
+    )
+
+
 def album_bounds(raw_artists: DataFrame, albums_df: DataFrame) -> DataFrame:
     """Per band: first and last album year and album count (NULL years and 0 without albums).
 
-    The aggregation combines map-side, so a prolific band costs one partial row per task.
+    albums_df may hold artists that are no bands (see `single_credits`): releases are combined
+    per artist before they are shuffled or meet the bands, so a credit found on a tenth of all
+    releases costs one partial row per task.
     """
     per_band = albums_df.groupBy("band_mbid").agg(
         F.min("y").alias("y_first_album"),

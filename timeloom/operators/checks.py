@@ -185,20 +185,12 @@ def _group_elements(t: Tables) -> DataFrame:
 
 
 def density_population_mismatch(t: Tables, c: CheckContract) -> DataFrame:
-    """Recount each cell from bands: a range join on genre with the year inside [y0, end].
-    Elements are first reduced to distinct (genre, y0, end) spans with a count, so the join
-    fans out per span, not per band."""
-    spans = _group_elements(t).groupBy(F.col("genre_mbid").alias("_g"), F.col("y0").alias("_lo"), F.col("y_presence_end").alias("_hi")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    """Recount each (genre, year) from bands and compare every cell with it, repeated cells too."""
+    spans = _group_elements(t).groupBy("genre_mbid", F.col("y0").alias("lo"), F.col("y_presence_end").alias("hi")).agg(F.count(F.lit(1)).alias("n"))
+    recount = gen.expand_spans(spans, ["genre_mbid"]).select(F.col("genre_mbid").alias("_g"), F.col("year").alias("_y"), "total")
     cells = t.density.select("genre_mbid", "year", "present")
-    j = cells.join(
-        spans,
-        cells["genre_mbid"].eqNullSafe(spans["_g"]) & (cells["year"] >= spans["_lo"]) & (cells["year"] <= spans["_hi"]),
-        "left",
-    )
-    recount = j.groupBy("genre_mbid", "year", "present").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_expected"))
-    return recount.where(F.col("present") != F.col("_expected")).select("genre_mbid", "year", "present")
+    return cells.join(recount, F.col("genre_mbid").eqNullSafe(F.col("_g")) & (F.col("year") == F.col("_y")), "left").where(
+        F.col("present") != F.coalesce("total", F.lit(0))).select("genre_mbid", "year", "present")
 
 
 def genre_unreliable_recomputed(t: Tables, c: CheckContract) -> DataFrame:
@@ -313,7 +305,7 @@ def corrections_file_too_large(t: Tables, c: CheckContract) -> DataFrame:
 def corrections_invalid(t: Tables, c: CheckContract) -> DataFrame:
     ids = t.raw_artists.select(F.col("mbid").alias("_a")).distinct()
     j = t.corrections.join(ids, t.corrections["mbid"] == ids["_a"], "left")
-    bad = ~F.coalesce(F.col("field").isin("begin", "end"), F.lit(True)) | F.col("_a").isNull()
+    bad = ~F.coalesce(F.col("field").isin("begin", "end"), F.lit(False)) | F.col("_a").isNull()
     return j.where(bad).select("mbid", "field")
 
 

@@ -3,10 +3,13 @@ its undirected families and its forward reach."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeloom.functions.dates import strict_year
+from timeloom.operators.components import connected_components
 from timeloom.operators.joins import salted_pairs
 from timeloom.params import SMALL_COUNTER_CAP
 
@@ -62,39 +65,17 @@ def _cut(df: DataFrame, step: int, every: int = 4) -> DataFrame:
     return df.cache()
 
 
-def lineage_components(spark: SparkSession, lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def lineage_components(lineage: DataFrame) -> DataFrame:
     """Connected components of the undirected lineage graph.
 
-    Min-label propagation: every node starts with its own index and repeatedly takes the
-    smallest label among itself and its neighbours, until no label changes. Rows without edges
-    are absent. Output: i, component (smallest i in the component), size.
+    Rows without edges are absent. Output: i, component (smallest i in the component), size.
     """
-    from timeloom.session import checkpoint_root
-
-    checkpoint_root(spark)
-    und = lineage.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
-        lineage.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    ).distinct()
-    und = und.checkpoint(eager=True)
-    labels = und.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint(eager=True)
-    for step in range(1, max_rounds + 1):
-        incoming = und.join(labels, und["a"] == labels["node"], "inner").groupBy("b").agg(F.min("label").alias("cand"))
-        nxt = labels.join(incoming, labels["node"] == incoming["b"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"),
-        )
-        nxt = _cut(nxt, step)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, "label", "inner")
-    return out.select(F.col("node").alias("i"), F.col("label").alias("component"), F.col("size").cast("long").alias("size"))
+    labels = connected_components(lineage.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("i"), "component", F.col("size").cast("long").alias("size"))
 
 
-def lineage_descendants(spark: SparkSession, lineage: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def lineage_descendants(spark: SparkSession, lineage: DataFrame) -> DataFrame:
     """For each band with outgoing edges: distinct bands reachable forward and the longest path.
 
     Edges always point to a strictly later start year, so the graph is acyclic and both loops
@@ -108,7 +89,7 @@ def lineage_descendants(spark: SparkSession, lineage: DataFrame, max_rounds: int
     edges = lineage.select("src", "dst").distinct().checkpoint(eager=True)
     reach = edges
     delta = edges
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         frontier = delta.select(F.col("src").alias("_from"), F.col("dst").alias("_via"))
         step_edges = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_to"))
         ext = frontier.join(step_edges, "_via", "inner").select(
@@ -124,7 +105,7 @@ def lineage_descendants(spark: SparkSession, lineage: DataFrame, max_rounds: int
 
     depth = edges.select("src").distinct().withColumn("depth", F.lit(1))
     depth = depth.checkpoint(eager=True)
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         succ_depth = depth.select(F.col("src").alias("_succ"), F.col("depth").alias("_d2"))
         links = edges.select(F.col("src").alias("_node"), F.col("dst").alias("_succ"))
         best = links.join(succ_depth, "_succ", "inner").groupBy(F.col("_node").alias("src")).agg((F.max("_d2") + F.lit(1)).alias("cand"))

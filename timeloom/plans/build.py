@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,15 +52,13 @@ def eligible_set(genres_df: DataFrame) -> DataFrame:
     return bounded_broadcast(genres.eligible_genres(genres_df), MAX_BROADCAST_GENRES)
 
 
-def _stager(stage_dir: str | None, only: frozenset[str] | None = None):
+def _stager(stage_dir: str | None):
     """Return stage(df, name): identity without a stage folder; otherwise write df as Parquet
     under stage_dir/name and read it back. Reading back cuts the plan (later queries plan a
     scan, not the whole lineage) and keeps the table on shared storage, so losing an executor
     does not force a recomputation from the raw records."""
     def stage(df: DataFrame, name: str) -> DataFrame:
-        if only is not None and name in only and stage_dir == "memory":
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        if stage_dir is None or stage_dir == "memory" or (only is not None and name not in only):
+        if stage_dir is None:
             return df
         path = f"{stage_dir}/{name}"
         df.write.mode("errorifexists").parquet(path)
@@ -78,12 +75,11 @@ class Build:
     there once, on first use, and later steps read them back.
     """
 
-    def __init__(self, inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None,
-                 stage_only: frozenset[str] | None = None):
+    def __init__(self, inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None):
         self.inputs = inputs
         self.params = p
-        self.stage_dir = stage_dir if stage_only is None else None
-        self._stage = _stager(stage_dir, stage_only)
+        self.stage_dir = stage_dir
+        self._stage = _stager(stage_dir)
 
     @cached_property
     def raw_artists(self) -> DataFrame:
@@ -117,12 +113,12 @@ class Build:
     def bounds(self) -> DataFrame:
         if self.stage_dir:
             return self.lifespans.select("mbid", "y_first_album", "y_last_album", "n_albums")
-        return alb.album_bounds(self.raw_artists, self.albums)
+        return alb.album_bounds(self.raw_artists, alb.single_credits(self.candidates))
 
     @cached_property
     def lifespans(self) -> DataFrame:
         dated = dates.with_declared_years(self.corrected, self.params)
-        bounds = alb.album_bounds(self.raw_artists, self.albums).withColumnRenamed("mbid", "_bm")
+        bounds = alb.album_bounds(self.raw_artists, alb.single_credits(self.candidates)).withColumnRenamed("mbid", "_bm")
         joined = dated.join(bounds, F.col("mbid") == F.col("_bm"), "left").drop("_bm")
         return self._stage(lifespan.with_lifespan(joined), "lifespans")
 
@@ -185,13 +181,6 @@ class Build:
         return self._stage(graph.member_lineage(self.members, self.frieze), "lineage")
 
 
-# The current-record tables every other table reads; staging just these spares a single
-# query from re-reading and re-de-duplicating the record tables in each branch of its plan.
-CURRENT_TABLES = frozenset({"raw_artists", "raw_release_groups"})
-
-
-def build(inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None,
-          stage_only: frozenset[str] | None = None) -> Build:
-    """All release tables from the raw inputs (see Build). stage_only limits staging to the
-    named tables (the rest stay lazy plans)."""
-    return Build(inputs, p, stage_dir, stage_only)
+def build(inputs: RawInputs, p: BuildParams = DEFAULT_PARAMS, stage_dir: str | None = None) -> Build:
+    """All release tables from the raw inputs (see Build)."""
+    return Build(inputs, p, stage_dir)

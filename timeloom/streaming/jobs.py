@@ -12,8 +12,11 @@ from timeloom.streaming import records as stream_records
 
 
 def _table_glob(data_dir: str, name: str) -> str:
-    """A file-stream source path for one table of the folder (a table may be one file or a folder)."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    """A file-stream source path for one table of the folder (a table may be one file or a folder).
+
+    A stream reads single files only through a pattern; this one fits the table's own name alone.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
