@@ -3,10 +3,10 @@
 Exact: every pair at or above the threshold counts, though not every pair is compared.
 
 1. Texts with equal sets become one class; one row stands for it from then on.
-2. A set that may miss at most m shingles of its partner must share one of any m + 1 of its
-   shingles. Each set offers its rarest ones among those with low hashes, so that a passage
-   found in very many documents brings together only documents made of little else.
-3. The first holder of each shared shingle is compared with the others, and links are merged.
+2. All shingles have one order, rare ones first. Of a set that may miss at most m shingles of
+   its partner, the first m + 1 are looked up: two sets at the threshold share one of these. A
+   passage found in very many documents so brings together only documents made of little else.
+3. Each set is compared with the holder that leads most of its shingles, and links are merged.
 4. What is left is searched in a tree of signatures: a node holds the OR of the shingle
    bitmaps below it and the range of set sizes. Two nodes are opened only if their largest
    possible overlap reaches the threshold. Nodes are components of step 3, then single sets;
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeloom.llm.common import hash_words, in_pieces, mix64, split_words, staged
@@ -29,6 +29,8 @@ from timeloom.operators.components import connected_components
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LONGS = pa.list_(pa.int64())
+#: Shingles are counted by hash in this many slots. The counts only order them; any order gives the same links.
+SLOTS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -74,37 +76,52 @@ def most_common(a: np.ndarray, surplus_a: int, b: np.ndarray, surplus_b: int) ->
     return set_bits(a & b) + surplus
 
 
-def _may_miss(n: Column, percent: int) -> Column:
-    """Most shingles of a set of n that a partner at the threshold can lack."""
-    return n - F.ceil(n * percent / F.lit(100))
+def _size_band(n: Column, percent: int) -> Column:
+    """Sets at the threshold lie in the same or in neighbouring bands of size."""
+    return F.floor(F.log(n.cast("double")) / (math.log(100 / percent) * 1.0001)) if percent < 100 else n
 
 
-def _offered(n: Column, percent: int) -> Column:
-    """Low-hash shingles that a set of n is known by: twice as many as one of which must be shared."""
-    return F.least(n, (_may_miss(n, percent) + 1) * 2)
+def shingle_frequency(docs: DataFrame, width: int) -> np.ndarray:
+    """In how many texts the shingles of each hash slot occur, over all texts, on a logarithmic scale."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in in_pieces(batches):
+            found = [np.empty(0, np.uint64), *shingle_sets(batch.column(1), width)]
+            total += np.bincount(_slots(np.concatenate(found)), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
 
+    counted = docs.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # SLOTS rows at most
+    total = np.zeros(SLOTS)
+    total[np.asarray(counted["slot"])] = np.asarray(counted["n"])
+    return (np.log2(1 + total) * 4).astype(np.uint8)
 
-def _size_band(n: Column, percent: int) -> Column:
-    """Sets at the threshold lie in the same or in neighbouring bands of size."""
-    return F.floor(F.log(n.cast("double")) / (math.log(100 / percent) * 1.0001)) if percent < 100 else n
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    schema = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("print", pa.binary()), ("low", LONGS), ("surplus", pa.int64()), ("bits", LONGS)])
+def rarest(hashes: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a sorted set, rare ones first: one more than a partner at the threshold can lack."""
+    n = len(hashes)
+    order = np.argsort(frequency[_slots(hashes)], kind="stable")
+    return hashes[order[:min(n, n - -(-n * percent // 100) + 1)]]
+
+
+def _profiles(docs: DataFrame, width: int, percent: int, frequency: np.ndarray) -> DataFrame:
+    schema = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("print", pa.binary()), ("rare", LONGS), ("surplus", pa.int64()), ("bits", LONGS)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches):
             rows = []
             for key, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), width)):
-                n = len(s)
-                miss = n - -(-n * percent // 100)
                 bits = sketch(s)
-                rows.append((key, n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
-                             s[:min(n, 2 * (miss + 1))].view(np.int64), n - set_bits(bits), bits))
+                rows.append((key, len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
+                             rarest(s, frequency, percent).view(np.int64), len(s) - set_bits(bits), bits))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)] if rows else
                                              [pa.array([], t) for t in schema.types], schema=schema)
 
-    return docs.mapInArrow(run, "key long, n long, print binary, low array<long>, surplus long, bits array<long>")
+    return docs.mapInArrow(run, "key long, n long, print binary, rare array<long>, surplus long, bits array<long>")
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -136,23 +153,20 @@ def _linked(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Data
     """Of pairs (a, b) of keys, those whose shingle sets reach the threshold."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("w")).distinct()
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches):
-            found = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, LONGS)], names=["key", "s"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, 500):
             keep = []
-            for x, y in zip(batch.column("s_a"), batch.column("s_b")):
-                x, y = np.asarray(x.values), np.asarray(y.values)
+            repeated = batch.column("text_b").dictionary_encode()  # one text often stands for many pairs
+            others = list(shingle_sets(repeated.dictionary, width))
+            for x, at in zip(shingle_sets(batch.column("text_a"), width), repeated.indices.to_pylist()):
+                y = others[at]
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    held = staged(docs.join(wanted, F.col("key") == F.col("w"), "left_semi").mapInArrow(sets, "key long, s array<long>"), "join-whole-sets")
-    a, b = (held.select(F.col("key").alias(f"k_{s}"), F.col("s").alias(f"s_{s}")) for s in "ab")
-    return pairs.join(b, F.col("b") == F.col("k_b")).join(a, F.col("a") == F.col("k_a")).select("a", "b", "s_a", "s_b").mapInArrow(compare, "a long, b long")
+    held = staged(docs.join(wanted, F.col("key") == F.col("w"), "left_semi"), "join-texts")
+    a, b = (held.select(F.col("key").alias(f"k_{s}"), F.col("text").alias(f"text_{s}")) for s in "ab")
+    return pairs.join(a, F.col("a") == F.col("k_a")).join(b, F.col("b") == F.col("k_b")).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: int = 85) -> DataFrame:
@@ -165,39 +179,28 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
     without a key joins a group only by a set equal to that of a row with one.
     """
     docs = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    rows = staged(_profiles(docs, width, percent), "join-profiles")
+    rows = staged(_profiles(docs, width, percent, shingle_frequency(docs, width)), "join-profiles")
     classes = staged(rows.where("n > 0").groupBy(F.col("print").alias("c_print")).agg(F.min("key").alias("first")), "join-classes")
-    sets = staged(rows.join(classes, (F.col("print") == F.col("c_print")) & (F.col("key") == F.col("first")), "left_semi").drop("print"), "join-sets")
-
-    offers = sets.select("key", F.explode("low").alias("shingle"))
-    shared = offers.groupBy(F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("holders"), F.min("key").alias("leader")).where("holders > 1")
-    sizes = sets.select(F.col("key").alias("s_key"), "n")
-    offers = offers.join(shared, F.col("shingle") == F.col("s")).drop("s").join(sizes, F.col("key") == F.col("s_key")).drop("s_key")
-    # Offered shingles that nobody else has count towards the miss + 1; the rarest others make up the rest.
-    need = _may_miss(F.col("n"), percent) + 1 - (_offered(F.col("n"), percent) - F.count(F.lit(1)).over(Window.partitionBy("key")))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("holders", "shingle"))
-    asks = staged(offers.withColumn("asked", place <= need), "join-asks")
-
-    first = asks.where("asked and key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
-    documents = sets.select(F.col("key").alias("node"), F.col("n").alias("least_n"), F.col("n").alias("most_n"), "surplus", "bits")
+    sets = rows.join(classes, (F.col("print") == F.col("c_print")) & (F.col("key") == F.col("first")), "left_semi")
+
+    tokens = sets.select("key", F.col("n").cast("int").alias("n"), F.posexplode("rare").alias("place", "shingle"))
+    shared = tokens.groupBy(F.col("shingle").alias("s")).agg(F.min("key").alias("p"), F.max("key").alias("q")).where("p < q").select("s")
+    tokens = staged(tokens.join(shared, F.col("shingle") == F.col("s"), "left_semi").withColumn("band", _size_band(F.col("n"), percent)), "join-tokens")
+
+    leaders = tokens.groupBy(F.col("shingle").alias("s"), F.col("band").alias("t")).agg(F.min("key").alias("leader"))
+    led = tokens.join(leaders, (F.col("shingle") == F.col("s")) & (F.col("band") == F.col("t"))).where("key != leader")
+    first = (led.groupBy("key", "leader").agg(F.count(F.lit(1)).alias("times"))
+             .groupBy(F.col("key").alias("a")).agg(F.max_by("leader", F.struct("times", "leader")).alias("b")))
+    documents = rows.select(F.col("key").alias("node"), F.col("n").alias("least_n"), F.col("n").alias("most_n"), "surplus", "bits")
     links = staged(_linked(staged(_possible(first, documents, percent), "join-first"), docs, width, percent), "join-links")
     merged = staged(connected_components(links), "join-merged")
 
     # Shingles whose holders are all in one component have nothing left to compare.
-    placed = asks.join(merged, F.col("key") == F.col("node"), "left").select(
-        "shingle", "key", "asked", F.coalesce("component", "key").alias("part"), _size_band(F.col("n"), percent).alias("band"))
-    mixed = placed.groupBy(F.col("shingle").alias("s")).agg(F.min("part").alias("p"), F.max("part").alias("q"), F.max("asked").alias("any_asked")).where("p < q and any_asked")
+    placed = tokens.join(merged, F.col("key") == F.col("node"), "left").select(
+        "shingle", "key", "n", "place", "band", F.coalesce("component", "key").alias("part"))
+    mixed = placed.groupBy(F.col("shingle").alias("s")).agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("s")
     placed = staged(placed.join(mixed, F.col("shingle") == F.col("s"), "left_semi"), "join-placed")
-    asking = placed.where("asked").select("shingle", F.col("part").alias("a"), F.col("key").alias("key_a"),
-                                          F.explode(F.array(*[F.col("band") + k for k in (-1, 0, 1)])).alias("band"))
-    asked = placed.select(F.col("shingle").alias("s"), F.col("part").alias("b"), F.col("key").alias("key_b"), F.col("band").alias("t"))
-    across = (F.col("shingle") == F.col("s")) & (F.col("band") == F.col("t")) & (F.col("a") != F.col("b"))
-    parts = asking.select("shingle", "band", "a").distinct().join(asked.select("s", "t", "b").distinct(), across).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    open_parts = staged(_possible(parts, _part_nodes(placed, documents), percent), "join-parts").select(F.col("a").alias("low"), F.col("b").alias("high"))
-    pairs = (asking.join(asked, across)
-             .join(open_parts, (F.least("a", "b") == F.col("low")) & (F.greatest("a", "b") == F.col("high")), "left_semi")
-             .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
+    pairs = _open_pairs(placed, documents, percent)
     late = _linked(staged(_possible(pairs, documents, percent), "join-pairs"), docs, width, percent)
     groups = staged(connected_components(links.union(late)), "join-groups")
 
@@ -205,6 +208,22 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
     return rows.join(named, F.col("print") == F.col("c_print"), "left").select("key", "n", F.coalesce("group", "key").alias("component"))
 
 
+def _open_pairs(placed: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a looked-up shingle and lie in components that may hold a link between them."""
+    one = placed.select("shingle", F.col("part").alias("part_a"), F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"),
+                        F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band_a"), F.col("band").alias("own_a"))
+    other = placed.select(F.col("shingle").alias("s"), F.col("part").alias("part_b"), F.col("key").alias("b"), F.col("n").alias("n_b"),
+                          F.col("place").alias("place_b"), F.col("band").alias("band_b"))
+    across = (F.col("shingle") == F.col("s")) & (F.col("band_a") == F.col("band_b")) & (F.col("part_a") != F.col("part_b"))
+    # What follows the first common shingle in both sets bounds how much they share.
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    near = (most * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent) & ((F.col("own_a") < F.col("band_b")) | (F.col("a") < F.col("b")))
+    met = staged(one.join(other, across & near).select("part_a", "part_b", "a", "b").distinct(), "join-met")
+    parts = met.select(F.least("part_a", "part_b").alias("a"), F.greatest("part_a", "part_b").alias("b")).distinct()
+    opened = staged(_possible(parts, _part_nodes(placed, documents), percent), "join-parts").select(F.col("a").alias("low"), F.col("b").alias("high"))
+    return met.join(opened, (F.least("part_a", "part_b") == F.col("low")) & (F.greatest("part_a", "part_b") == F.col("high")), "left_semi").select("a", "b")
+
+
 def _part_nodes(placed: DataFrame, documents: DataFrame) -> DataFrame:
     """Tree nodes of whole components: OR of the bitmaps, folded to the narrowest, and size range."""
     members = placed.select("part", F.col("key").alias("k")).distinct().join(documents, F.col("k") == F.col("node"))
