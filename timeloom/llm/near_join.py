@@ -30,7 +30,7 @@ from timeloom.operators.components import connected_components
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LONGS = pa.list_(pa.int64())
 #: Shingles are counted by hash in this many slots. The counts only order them; any order gives the same links.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -183,9 +183,12 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
     classes = staged(rows.where("n > 0").groupBy(F.col("print").alias("c_print")).agg(F.min("key").alias("first")), "join-classes")
     sets = rows.join(classes, (F.col("print") == F.col("c_print")) & (F.col("key") == F.col("first")), "left_semi")
 
-    tokens = sets.select("key", F.col("n").cast("int").alias("n"), F.posexplode("rare").alias("place", "shingle"))
-    shared = tokens.groupBy(F.col("shingle").alias("s")).agg(F.min("key").alias("p"), F.max("key").alias("q")).where("p < q").select("s")
-    tokens = staged(tokens.join(shared, F.col("shingle") == F.col("s"), "left_semi").withColumn("band", _size_band(F.col("n"), percent)), "join-tokens")
+    # Most shingles looked up have one holder; sizes join only what is left. Both readers of the sets use one shuffle.
+    tokens = sets.select("key", F.posexplode("rare").alias("place", "shingle"))
+    shared = tokens.groupBy(F.col("shingle").alias("s")).agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("s")
+    sizes = rows.select(F.col("key").alias("k"), "n").distinct()
+    tokens = tokens.join(shared, F.col("shingle") == F.col("s"), "left_semi").join(sizes, F.col("key") == F.col("k")).drop("k")
+    tokens = staged(tokens.withColumn("band", _size_band(F.col("n"), percent)), "join-tokens")
 
     leaders = tokens.groupBy(F.col("shingle").alias("s"), F.col("band").alias("t")).agg(F.min("key").alias("leader"))
     led = tokens.join(leaders, (F.col("shingle") == F.col("s")) & (F.col("band") == F.col("t"))).where("key != leader")
