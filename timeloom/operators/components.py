@@ -5,34 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeloom.session import checkpoint_root
-
-
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+from timeloom.session import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest node of the component of every node that has an edge.
 
     edges: (a, b), undirected, nodes of one orderable type; self-loops and repeats are allowed.
-    Returns (node, component). Alternating stars: each round ties a node's larger neighbours,
-    then its smaller ones, to the smallest node it knows. Long chains shrink by a factor each
-    round, so few rounds are needed; they go on until nothing changes.
+    Returns (node, component), staged. Alternating stars: each round ties a node's larger
+    neighbours, then its smaller ones, to the smallest node it knows. Long chains shrink by a
+    factor each round, so few rounds are needed; they go on until every node knows one label only.
     """
-    checkpoint_root(edges.sparkSession)
-    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    loops = current.where(F.col("a") == F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("component"))
-    current = current.where(F.col("a") != F.col("b"))
-    before = None
-    while (state := _state(current)) != before:
-        before = state
-        both = current.union(current.select(F.col("b"), F.col("a")))
-        least = both.groupBy(F.col("a").alias("u")).agg(F.least(F.col("u"), F.min("b")).alias("m"))
-        large = both.where(F.col("b") > F.col("a")).join(least, F.col("a") == F.col("u")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    while True:
+        known = current.select(F.explode(F.array("a", "b")).alias("node"), "b")
+        labels = staged(known.groupBy("node").agg(F.min("b").alias("component"), F.max("b").alias("other")), "component-labels")
+        if labels.where("component < other").isEmpty():
+            return labels.select("node", "component")
+        large = current.join(labels, F.col("b") == F.col("node")).select("a", F.col("component").alias("b")).distinct()
         least = large.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m"))
-        small = large.join(least, F.col("a") == F.col("u")).where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        current = small.union(least.select("u", "m")).distinct().checkpoint()
-    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    found = current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
-    return found.union(loops.join(found.select(F.col("node").alias("n")), F.col("node") == F.col("n"), "left_anti"))
+        small = large.join(least, F.col("a") == F.col("u")).select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        current = staged(small.distinct(), "component-edges")
