@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timeloom.llm import decontamination, mixing, near_join, sharding, toxicity
-from timeloom.llm.common import staged, word_count
+from timeloom.llm.common import word_count
 from timeloom.llm.jobs import training_labels
-from timeloom.session import apply_recommended_conf
+from timeloom.session import apply_recommended_conf, staged
 from timeloom.sources.records import table_path
 
 

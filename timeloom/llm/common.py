@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: staged tables and word handling."""
+"""Word handling shared by the corpus operators."""
 
 from __future__ import annotations
 
@@ -8,25 +8,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from timeloom.session import fresh_work_dir
-
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """df written once to the shared work folder and read back.
-
-    The readers of a staged table do not compute it again, and it survives lost executors.
-    """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_of(column: Column) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(column, F.lit(""))

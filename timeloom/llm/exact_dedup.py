@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeloom.llm.common import staged, text_of
+from timeloom.llm.common import text_of
 from timeloom.operators.joins import bounded_broadcast
+from timeloom.session import staged
 
 FINE_BITS = 16
 FIRST_BITS = 3

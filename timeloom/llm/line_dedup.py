@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timeloom.llm.common import staged, text_of
+from timeloom.llm.common import text_of
 from timeloom.operators.ranking import global_row_number
+from timeloom.session import staged
 
 
 def lines_of(text: Column) -> Column:

@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timeloom.llm.common import hash_words, in_pieces, mix64, split_words, staged
+from timeloom.llm.common import hash_words, in_pieces, mix64, split_words
 from timeloom.operators.components import connected_components
+from timeloom.session import staged
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 LONGS = pa.list_(pa.int64())
@@ -33,6 +34,12 @@ LONGS = pa.list_(pa.int64())
 SLOTS = 1 << 18
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """Sorted distinct members; for short arrays much faster than numpy's own function."""
+    ordered = np.sort(hashes)
+    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))]
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's shingles.
 
@@ -46,7 +53,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         rolled = mix64(rolled * ODD + words[k:k + len(rolled)])
     for start, end in zip(offsets[:-1], offsets[1:]):
         if end - start >= width:
-            yield np.unique(rolled[start:end - width + 1])
+            yield _distinct(rolled[start:end - width + 1])
         elif end > start:
             whole = np.full(1, end - start, np.uint64)
             for w in words[start:end]:
@@ -192,11 +199,12 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
 
     leaders = tokens.groupBy(F.col("shingle").alias("s"), F.col("band").alias("t")).agg(F.min("key").alias("leader"))
     led = tokens.join(leaders, (F.col("shingle") == F.col("s")) & (F.col("band") == F.col("t"))).where("key != leader")
-    first = (led.groupBy("key", "leader").agg(F.count(F.lit(1)).alias("times"))
+    # One shuffle by key serves both counts and the join after them; a key has no more rows than it looks up shingles.
+    first = (led.select("key", "leader").repartition("key").groupBy("key", "leader").agg(F.count(F.lit(1)).alias("times"))
              .groupBy(F.col("key").alias("a")).agg(F.max_by("leader", F.struct("times", "leader")).alias("b")))
     documents = rows.select(F.col("key").alias("node"), F.col("n").alias("least_n"), F.col("n").alias("most_n"), "surplus", "bits")
     links = staged(_linked(staged(_possible(first, documents, percent), "join-first"), docs, width, percent), "join-links")
-    merged = staged(connected_components(links), "join-merged")
+    merged = connected_components(links)
 
     # Shingles whose holders are all in one component have nothing left to compare.
     placed = tokens.join(merged, F.col("key") == F.col("node"), "left").select(
@@ -205,7 +213,7 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
     placed = staged(placed.join(mixed, F.col("shingle") == F.col("s"), "left_semi"), "join-placed")
     pairs = _open_pairs(placed, documents, percent)
     late = _linked(staged(_possible(pairs, documents, percent), "join-pairs"), docs, width, percent)
-    groups = staged(connected_components(links.union(late)), "join-groups")
+    groups = connected_components(links.union(late))
 
     named = classes.join(groups, F.col("first") == F.col("node"), "left").select("c_print", F.coalesce("component", "first").alias("group"))
     return rows.join(named, F.col("print") == F.col("c_print"), "left").select("key", "n", F.coalesce("group", "key").alias("component"))
@@ -229,16 +237,13 @@ def _open_pairs(placed: DataFrame, documents: DataFrame, percent: int) -> DataFr
 
 def _part_nodes(placed: DataFrame, documents: DataFrame) -> DataFrame:
     """Tree nodes of whole components: OR of the bitmaps, folded to the narrowest, and size range."""
-    members = placed.select("part", F.col("key").alias("k")).distinct().join(documents, F.col("k") == F.col("node"))
-    ranges = members.groupBy(F.col("part").alias("r")).agg(F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"),
-                                                           F.min(F.size("bits")).alias("width"))
-    words = (members.join(ranges.select("r", "width"), F.col("part") == F.col("r"))
-             .select("part", "k", "width", "most_n", F.posexplode("bits").alias("at", "word"))
-             .groupBy("part", "k", "most_n", F.pmod("at", "width").alias("at")).agg(F.bit_or("word").alias("word")))
-    words = staged(words, "join-part-words")
-    surplus = (words.groupBy("part", "k", "most_n").agg(F.sum(F.bit_count("word")).alias("set_bits"))
-               .groupBy(F.col("part").alias("p")).agg(F.max(F.col("most_n") - F.col("set_bits")).alias("surplus")))
-    bitmaps = words.groupBy("part", "at").agg(F.bit_or("word").alias("word")).groupBy(F.col("part").alias("node")).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]).alias("bits"))
-    return (bitmaps.join(ranges, F.col("node") == F.col("r")).join(surplus, F.col("node") == F.col("p"))
-            .select("node", "least_n", "most_n", "surplus", "bits"))
+    members = staged(placed.select("part", F.col("key").alias("k")).distinct().join(documents, F.col("k") == F.col("node"))
+                     .select("part", F.col("least_n").alias("n"), "bits"), "join-members")
+    widths = members.groupBy(F.col("part").alias("p")).agg(F.min(F.size("bits")).alias("width"))
+    fold = "transform(sequence(0, width - 1), i -> aggregate(sequence(i, size(bits) - 1, width), 0L, (word, j) -> word | bits[j]))"
+    folded = members.join(widths, F.col("part") == F.col("p")).select("part", "n", F.expr(fold).alias("bits"))
+    words = folded.select("part", "n", F.expr("n - aggregate(bits, 0L, (total, word) -> total + bit_count(word))").alias("surplus"),
+                          F.posexplode("bits").alias("at", "word"))
+    ranges = [F.min("least_n").alias("least_n"), F.max("most_n").alias("most_n"), F.max("surplus").alias("surplus")]
+    return (words.withColumns({"least_n": F.col("n"), "most_n": F.col("n")}).groupBy("part", "at").agg(*ranges, F.bit_or("word").alias("word"))
+            .groupBy(F.col("part").alias("node")).agg(*ranges, F.array_sort(F.collect_list(F.struct("at", "word")))["word"].alias("bits")))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeloom.llm.common import staged, text_of
+from timeloom.llm.common import text_of
+from timeloom.session import staged
 
 #: Kinds of entities, the first that fits wins. Each pattern starts where a run of its signs starts.
 PATTERNS = {

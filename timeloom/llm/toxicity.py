@@ -18,8 +18,9 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timeloom.llm.common import in_pieces, split_words, staged
+from timeloom.llm.common import in_pieces, split_words
 from timeloom.operators.joins import bounded_broadcast
+from timeloom.session import staged
 
 #: Common insults by language, one voter each.
 INSULTS = (
