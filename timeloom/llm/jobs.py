@@ -49,7 +49,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without later copies of runs of 3 or more lines."""
+    """Every document without later copies of runs of at least 3 lines or 50 words."""
     return line_dedup.delete_repeated_lines(_table(spark, data_dir, "documents"), "doc_id", "text").withColumnRenamed("key", "doc_id")
 
 
