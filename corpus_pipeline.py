@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     taken = mixing.mix_sources(sizes, "doc_id", "source", "size").where("copies > 0")
     copies = taken.groupBy(F.col("key").alias("taken_key")).agg(F.max("copies").cast("int").alias("taken_copies"))
-    joined = docs.join(copies, docs["doc_id"] == copies["taken_key"])
+    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_key"]))
     return joined.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("taken_copies"))).alias("taken_copy")).drop("taken_copy")
 
 
