@@ -21,6 +21,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, size: str, share: int = 1_000) -> DataFrame:
+    """Inner join of rows with one row of facts per key, safe against keys that hold many rows.
+
+    facts must be cheap to scan (a stored table); `size` is the number of rows a key has. Keys
+    with more than one part in `share` of all rows are at most `share` many, so their facts are
+    broadcast and their rows stay where they are. Only the rows of all other keys are shuffled.
+    """
+    limit = (facts.agg(F.sum(size)).first()[0] or 0) // share
+    hot = F.broadcast(facts.where(F.col(size) > limit))
+    others = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(facts.where(F.col(size) <= limit), key))
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     """Join condition matching NULL keys to NULL keys (an equi-join Spark can still hash)."""
     cond = None
