@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of tables, with production parameters.
 
 Each job takes (spark, data_dir) and reads whole tables there: `documents` (doc_id, text,
-source, ...), `pages` (page_id, url), `benchmark` (item_id, text), `labels` (doc_id, toxic).
+source, lang, ...), `pages` (page_id, url), `benchmark` (item_id, text), `labels` (doc_id, quality,
+toxic), `embeddings` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timeloom.llm import decontamination, exact_dedup, licenses, line_dedup, mixing, near_join, pii, sharding, toxicity, url_filter
+from timeloom.llm import (decontamination, exact_dedup, filter_audit, licenses, line_dedup, mixing, near_join, pii, sharding,
+                          toxicity, url_filter, vector_join, whitening)
 from timeloom.llm.common import word_count
 from timeloom.session import apply_recommended_conf
 from timeloom.sources.records import table_path
@@ -93,3 +95,21 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(_table(spark, data_dir, "documents"), "doc_id", "text").select(
         F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding whitened on the first four principal components."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"), "vec_id", "embedding").withColumnRenamed("key", "vec_id").withColumn(
+        "deviation", F.col("deviation").cast("long"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.95 or more."""
+    return vector_join.near_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding").withColumnsRenamed(
+        {"key": "vec_id", "component": "component_id"})
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order of applying them."""
+    labels = _table(spark, data_dir, "labels").withColumnRenamed("doc_id", "key")
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), "doc_id", "text", "lang", labels)
