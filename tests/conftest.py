@@ -56,10 +56,10 @@ def make_inputs(spark, artists, releases=(), corrections=()) -> RawInputs:
     )
 
 
-def make_build(spark, artists, releases=(), corrections=(), params=None):
+def make_build(spark, artists, releases=(), corrections=(), params=None, stage_dir=None):
     from timeloom.params import DEFAULT_PARAMS
 
-    return build(make_inputs(spark, artists, releases, corrections), params or DEFAULT_PARAMS)
+    return build(make_inputs(spark, artists, releases, corrections), params or DEFAULT_PARAMS, stage_dir)
 
 
 def rows_by(df, key):

@@ -308,7 +308,8 @@ def _publish(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     verdict = dump.reconcile_extraction(spark, staged).first().asDict()
     b = _build(spark, data_dir, staged=True)
     out = fresh_work_dir(spark, "release")
-    rows = release.publish(spark, b, out, reconcile=verdict, dump_id=data_dir.rstrip("/").rsplit("/", 1)[-1])
+    rows = release.publish(spark, b, out, reconcile=verdict, dump_id=data_dir.rstrip("/").rsplit("/", 1)[-1],
+                           extraction=dump.extraction_record(spark, staged))
     return out, rows
 
 

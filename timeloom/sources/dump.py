@@ -141,6 +141,18 @@ def extraction_metrics(classified: DataFrame):
     ]
 
 
+def line_counts(lines: DataFrame) -> dict[str, int]:
+    """Record lines kept and dropped and lines malformed, per archive, counted from the dump itself."""
+    classified = classify_lines(lines)
+    judged = classified.withColumn("_kept", (F.col("status") == F.lit("record")) & kept_flag())
+    return {k: int(v or 0) for k, v in judged.agg(*extraction_metrics(judged)).first().asDict().items()}
+
+
+def extraction_record(spark: SparkSession, staged_dir: str) -> dict[str, int]:
+    """The counts record that `extract_dump` wrote, malformed lines included."""
+    return {k: int(v) for k, v in spark.read.json(f"{staged_dir}/extraction_counts").first().asDict().items()}
+
+
 def extract_dump(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Stage both archives' kept records under out_dir and write the counts record beside them.
 
