@@ -30,6 +30,7 @@ def test_upsert_merges_batches_and_ignores_replays(spark, small_dir):
     stream_records.upsert_records(spark, f"{src}/part-00[12]", ARTIST_RECORD, table, max_files_per_trigger=1)
     stream_records.upsert_records(spark, f"{src}/part-00[1234]", ARTIST_RECORD, table, max_files_per_trigger=1)
     got = stream_records.current_records(spark, table, ARTIST_RECORD)
+    assert len(got.inputFiles()) <= 64  # nothing is merged when it is read
     expected = latest_records(records)
     assert got.count() == expected.count() == records.select("id").distinct().count()
     assert _rows(got) == _rows(expected.select(*got.columns))

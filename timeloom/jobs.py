@@ -332,3 +332,27 @@ def release_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, _ = _publish(spark, data_dir)
     text = spark.read.text(f"{out}/manifest")
     return text.select(F.explode(F.from_json("value", "map<string,string>")).alias("section", "value"))
+
+
+def incremental_release_refresh(spark: SparkSession, data_dir: str, since: str = "2026-06-01") -> DataFrame:
+    """Build the catalogue as it stood before a date and refresh it with the records edited since.
+
+    Returns name, rows and row_hash_sum (a digest that does not depend on the rows' order) of each
+    published table after the refresh; a full build of all records gives the same.
+    """
+    from timeloom.plans import refresh, release
+    from timeloom.sources import keyed, records
+
+    apply_recommended_conf(spark)
+    artists, releases = records.read_artist_records(spark, data_dir), records.read_release_group_records(spark, data_dir)
+    corrections = records.read_corrections(spark, records.table_path(data_dir, "date_corrections"))
+    tables = keyed.KeyedTables(spark, fresh_work_dir(spark, "catalogue-state"))
+    late = F.col("last_updated") >= F.lit(since).cast("timestamp")
+    for part in (~late, late):
+        refresh.refresh(tables, artists.where(part), releases.where(part), corrections)
+    digests = [release.content_digest(df).select(F.lit(name).alias("name"), "rows", "row_hash_sum")
+               for name, df in refresh.current_tables(tables).items()]
+    res = digests[0]
+    for q in digests[1:]:
+        res = res.unionByName(q)
+    return res

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timeloom.functions.arrays import sort_genres
@@ -64,13 +64,17 @@ def genre_reliability(candidates: DataFrame, raw_artists: DataFrame, vocabulary:
     ).select("genre_mbid", "n_candidate_credits", rounded_percent("_multi", "n_candidate_credits").alias("multi_artist_drop_pct"))
 
 
-def genre_eligibility(reliability: DataFrame, p: BuildParams = DEFAULT_PARAMS) -> DataFrame:
-    """density_eligible is false only when the rounded rate reaches the limit with enough credits.
-    A NULL rate (no credits) is eligible."""
+def is_eligible(p: BuildParams = DEFAULT_PARAMS) -> Column:
+    """False only when the rounded rate reaches the limit with enough credits. A NULL rate (no
+    credits) is eligible."""
     excluded = (F.col("multi_artist_drop_pct") >= F.lit(p.multi_artist_drop_limit)) & (
         F.col("n_candidate_credits") >= F.lit(p.min_candidate_credits)
     )
-    return reliability.select("genre_mbid", (~F.coalesce(excluded, F.lit(False))).alias("density_eligible"))
+    return ~F.coalesce(excluded, F.lit(False))
+
+
+def genre_eligibility(reliability: DataFrame, p: BuildParams = DEFAULT_PARAMS) -> DataFrame:
+    return reliability.select("genre_mbid", is_eligible(p).alias("density_eligible"))
 
 
 def genres_table(vocabulary: DataFrame, reliability: DataFrame, eligibility: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streams over the record tables: keyed upserts and daily edit counts.
 
-Both use Spark's file sink, which commits each micro-batch exactly once through its metadata
-log; with a checkpoint folder a stopped stream resumes where it left off, and a batch replayed
-after a crash is never counted twice. Readers of a sink folder see committed batches only.
+With a checkpoint folder a stopped stream resumes where it left off. A batch replayed after a crash
+changes nothing: upserts keep the latest version of a record, and edit counts use Spark's file
+sink, which commits each micro-batch exactly once. Readers see committed batches only.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timeloom.sources.keyed import KeyedTables
 from timeloom.sources.records import latest_records
 
 
@@ -30,22 +31,32 @@ def _run_to_end(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
 
 # ---- keyed upserts ----------------------------------------------------------------------------
 
+TABLE = "records"
+
+
 def upsert_records(spark: SparkSession, source: str, schema: T.StructType, table_dir: str,
-                   max_files_per_trigger: int | None = None) -> None:
+                   max_files_per_trigger: int | None = None, key: str = "id", buckets: int = 64) -> None:
     """Merge arriving record batches into the keyed table under table_dir.
 
-    The table is merge-on-read: every batch is appended exactly once to table_dir/log and the
-    current row of an id is the one with the greatest last_updated (see `current_records`).
-    A replayed or stale row (last_updated not greater than the stored one) never wins, so
-    replays are harmless, and a stopped stream resumes from table_dir/_checkpoint.
+    The stored table holds one row per id after every batch: the one with the greatest
+    last_updated. A batch rewrites only the buckets of its ids and becomes visible as a whole. A
+    replayed or stale row (last_updated not greater than the stored one) never wins, so replays
+    are harmless, and a stopped stream resumes from table_dir/_checkpoint.
     """
-    _run_to_end(_source(spark, source, schema, max_files_per_trigger), f"{table_dir}/log", f"{table_dir}/_checkpoint")
+    tables = KeyedTables(spark, table_dir, buckets)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tables.update(TABLE, schema, key, batch.select(key), lambda stored: latest_records(stored.unionByName(batch), key))
+        tables.commit()
+
+    query = (_source(spark, source, schema, max_files_per_trigger).writeStream.foreachBatch(merge)
+             .option("checkpointLocation", f"{table_dir}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
-def current_records(spark: SparkSession, table_dir: str, schema: T.StructType, key: str = "id") -> DataFrame:
-    """The keyed table: one row per id, its latest version, all columns as given."""
-    log = spark.read.schema(schema).parquet(f"{table_dir}/log")
-    return latest_records(log, key=key).select(*[f.name for f in schema.fields])
+def current_records(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The keyed table as stored: one row per id, its latest version, all columns as given."""
+    return KeyedTables(spark, table_dir).read(TABLE, schema)
 
 
 # ---- daily edit counts ------------------------------------------------------------------------
