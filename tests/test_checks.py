@@ -94,3 +94,30 @@ def test_build_with_other_parameters_trips_checks(spark):
     b = make_build(spark, rows, params=BuildParams(dump_year=2030))
     failing = {k for k, v in checks.violation_counts(checks.Tables.from_build(b)).items() if v}
     assert "band_out_of_window" in failing
+
+
+def test_faults_of_the_build_do_not_reach_the_checks(spark, monkeypatch):
+    """Each check works out for itself what it verifies: a fault in the code that builds a table is found."""
+    from timeloom.operators import genres, graph
+
+    a, b = uuid_of(1), uuid_of(2)
+    rows = [artist(a, "1980", "1990", genres=_g("shared"), members=[("p", None, None)]),
+            artist(b, "1985", "1999", genres=_g("shared", "own"), members=[("p", None, None)])]
+    rels = [release(f"r{k}", "1986", [a, b]) for k in range(200)] + [release(f"s{k}", "1987", [b]) for k in range(201)]
+    t = checks.Tables.from_build(make_build(spark, rows, rels))
+    assert {r["genre_mbid"]: r["density_eligible"] for r in t.genres.collect()} == {"shared": False, "own": True}
+    assert [_count(t, n) for n in ("density_excluded_genre_present", "density_missing_cell", "density_population_mismatch", "lineage_mismatch")] == [0] * 4
+
+    right = genres.genre_reliability
+    monkeypatch.setattr(genres, "genre_reliability", lambda *args: right(*args).withColumn("multi_artist_drop_pct", F.lit(0.0)))
+    assert _count(checks.Tables.from_build(make_build(spark, rows, rels)), "density_excluded_genre_present") == 1
+    monkeypatch.setattr(genres, "genre_reliability", lambda *args: right(*args).withColumn("multi_artist_drop_pct", F.lit(99.0)))
+    assert _count(checks.Tables.from_build(make_build(spark, rows, rels)), "density_missing_cell") == 15
+    monkeypatch.undo()
+    spans = genres.expand_spans
+    monkeypatch.setattr(genres, "expand_spans", lambda *args: spans(*args).withColumn("total", F.col("total") + 1))
+    assert _count(checks.Tables.from_build(make_build(spark, rows, rels)), "density_population_mismatch") == 15
+    edges = graph.lineage_edges
+    monkeypatch.setattr(graph, "lineage_edges", lambda *args: edges(*args).where("false"))
+    lost = checks.Tables.from_build(make_build(spark, [*rows, artist(uuid_of(3), "1970", genres=_g("own"), members=[("p", None, None)])], rels))
+    assert _count(lost, "lineage_mismatch") == 1

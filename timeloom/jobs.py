@@ -143,6 +143,20 @@ def lineage_descendants(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.lineage_descendants(spark, _build(spark, data_dir, staged=True).lineage)
 
 
+def lineage_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    b = _build(spark, data_dir, staged=True)
+    return graph.lineage_neighbours(b.lineage, b.frieze)
+
+
+def top_bands_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.top_bands_in_window(_build(spark, data_dir, staged=True).frieze)
+
+
+def name_search(spark: SparkSession, data_dir: str, text: str = "Áth") -> DataFrame:
+    b = _build(spark, data_dir, staged=True)
+    return timeline.name_search(b.frieze, b.bands, text)
+
+
 # ---- analyses -------------------------------------------------------------------------------
 
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,16 +7,15 @@ them. Every check is a plain DataFrame query; `validate` counts them all in one
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeloom.operators import albums as alb
-from timeloom.operators import genres as gen
 from timeloom.operators.genres import band_genre_elements
-from timeloom.params import ALLOWED_SECONDARY, BAND_TYPES, DEFAULT_CONTRACT, BuildParams, CheckContract
+from timeloom.params import ALLOWED_SECONDARY, BAND_TYPES, DEFAULT_CONTRACT, SMALL_COUNTER_CAP, CheckContract
 
 UUID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
@@ -179,30 +178,47 @@ def density_above_band_count(t: Tables, c: CheckContract) -> DataFrame:
     )
 
 
-def _group_elements(t: Tables) -> DataFrame:
-    groups = t.bands.where((F.col("type") == F.lit("Group")) & F.col("y0").isNotNull())
-    return band_genre_elements(groups, "mbid", "y0", "y_presence_end")
+def _active_by_year(t: Tables) -> DataFrame:
+    """(genre_mbid, year, active) recounted from bands by a sweep over their first and last years.
+
+    Each band adds one to its genres in its first year and takes it away after its last; the
+    running sum holds until the next such year. A genre has few distinct years, however many bands.
+    """
+    groups = t.bands.where((F.col("type") == F.lit("Group")) & (F.col("y0") <= F.col("y_presence_end")))
+    turns = groups.select(F.explode("genres.mbid").alias("genre_mbid"), F.inline(F.array(
+        F.struct(F.col("y0").alias("turn"), F.lit(1).alias("change")), F.struct((F.col("y_presence_end") + 1).alias("turn"), F.lit(-1).alias("change")))))
+    sweep = Window.partitionBy("genre_mbid").orderBy("turn")
+    running = turns.groupBy("genre_mbid", "turn").agg(F.sum("change").alias("change")).select(
+        "genre_mbid", "turn", F.lead("turn").over(sweep).alias("following"), F.sum("change").over(sweep).alias("active"))
+    return running.where("active > 0").select("genre_mbid", F.explode(F.sequence(F.col("turn").cast("long"), F.col("following").cast("long") - 1)).alias("year"), "active")
 
 
 def density_population_mismatch(t: Tables, c: CheckContract) -> DataFrame:
     """Recount each (genre, year) from bands and compare every cell with it, repeated cells too."""
-    spans = _group_elements(t).groupBy("genre_mbid", F.col("y0").alias("lo"), F.col("y_presence_end").alias("hi")).agg(F.count(F.lit(1)).alias("n"))
-    recount = gen.expand_spans(spans, ["genre_mbid"]).select(F.col("genre_mbid").alias("_g"), F.col("year").alias("_y"), "total")
+    recount = _active_by_year(t).select(F.col("genre_mbid").alias("_g"), F.col("year").alias("_y"), "active")
     cells = t.density.select("genre_mbid", "year", "present")
     return cells.join(recount, F.col("genre_mbid").eqNullSafe(F.col("_g")) & (F.col("year") == F.col("_y")), "left").where(
-        F.col("present") != F.coalesce("total", F.lit(0))).select("genre_mbid", "year", "present")
+        F.col("present") != F.coalesce("active", F.lit(0))).select("genre_mbid", "year", "present")
 
 
 def genre_unreliable_recomputed(t: Tables, c: CheckContract) -> DataFrame:
-    """Genres that a fresh reliability computation from raw releases and bands finds
-    ineligible under the contract bounds (published rates are never read)."""
-    p = BuildParams(c.min_year, c.dump_year, c.multi_artist_drop_limit, c.min_candidate_credits)
-    cands = alb.candidate_releases(t.raw_release_groups, p)
-    bands_as_artists = t.bands.select("mbid", "genres")
-    vocab = band_genre_elements(bands_as_artists).select("genre_mbid").distinct()
-    rel = gen.genre_reliability(cands, bands_as_artists, vocab)
-    eli = gen.genre_eligibility(rel, p)
-    return eli.where(~F.col("density_eligible")).select(F.col("genre_mbid").alias("_unreliable"))
+    """Genres that lose too many album credits to the single-artist rule, under the contract bounds.
+
+    Derived from raw releases and bands alone: neither the published rates nor the code that made
+    them is used. A rate counts as rounded to one decimal, so it reaches the limit from half a
+    tenth below.
+    """
+    year = F.when(F.col("date").rlike("^[0-9]{4}"), F.left("date", F.lit(4)).cast("int"))
+    others = F.array_except(F.array_compact("secondary"), F.array(*[F.lit(x) for x in ALLOWED_SECONDARY]))
+    dated = t.raw_release_groups.where((year >= c.min_year) & (year <= c.dump_year) & (F.size(others) == 0))
+    artists = dated.select(F.array_distinct(F.array_compact("artists")).alias("artists"))
+    credits = artists.select(F.explode("artists").alias("artist"), F.when(F.size("artists") > 1, 1).otherwise(0).alias("shared"))
+    per_band = credits.groupBy("artist").agg(F.count("shared").alias("all"), F.sum("shared").alias("shared"))
+    listed = t.bands.select("mbid", F.explode("genres.mbid").alias("_unreliable"))
+    rates = listed.join(per_band, F.col("mbid") == F.col("artist")).groupBy("_unreliable").agg(F.sum("all").alias("all"), F.sum("shared").alias("shared"))
+    tenths = math.ceil(round(10 * c.multi_artist_drop_limit, 6))
+    too_many = 2000 * F.col("shared") + F.col("all") >= 2 * tenths * F.col("all")
+    return rates.where((F.col("all") >= c.min_candidate_credits) & too_many).select("_unreliable")
 
 
 def density_excluded_genre_present(t: Tables, c: CheckContract) -> DataFrame:
@@ -212,12 +228,8 @@ def density_excluded_genre_present(t: Tables, c: CheckContract) -> DataFrame:
 
 def density_missing_cell(t: Tables, c: CheckContract) -> DataFrame:
     bad = genre_unreliable_recomputed(t, c)
-    el = _group_elements(t)
-    el = el.join(bad, el["genre_mbid"].eqNullSafe(bad["_unreliable"]), "left_anti")
-    lo = F.greatest(F.col("y0"), F.lit(c.min_year))
-    hi = F.least(F.col("y_presence_end"), F.lit(c.dump_year))
-    spans = el.select("genre_mbid", lo.alias("lo"), hi.alias("hi")).where(F.col("lo") <= F.col("hi")).distinct()
-    implied = spans.select("genre_mbid", F.explode(F.sequence(F.col("lo").cast("long"), F.col("hi").cast("long"))).alias("year")).distinct()
+    active = _active_by_year(t).where(F.col("year").between(c.min_year, c.dump_year)).select("genre_mbid", "year")
+    implied = active.join(bad, active["genre_mbid"].eqNullSafe(bad["_unreliable"]), "left_anti")
     have = t.density.select(F.col("genre_mbid").alias("_g"), F.col("year").alias("_y"))
     return implied.join(have, implied["genre_mbid"].eqNullSafe(have["_g"]) & (implied["year"] == have["_y"]), "left_anti")
 
@@ -268,17 +280,17 @@ def frieze_mbid_unencodable(t: Tables, c: CheckContract) -> DataFrame:
 
 
 def lineage_mismatch(t: Tables, c: CheckContract) -> DataFrame:
-    """Rebuild edges from members, band years from bands and indices from the frieze by mbid."""
-    from timeloom.operators.graph import lineage_edges
+    """Rebuild edges from members, band years from bands and indices from the frieze by mbid.
 
+    Each membership of a timeline band meets those of the same person in bands that began later.
+    """
     years = t.bands.select(F.col("mbid").alias("_bm"), F.col("y0").alias("_y0"))
-    idx = t.frieze.select(F.col("mbid").alias("_fm"), "i")
-    rows = idx.join(years, idx["_fm"] == years["_bm"], "inner").select("_fm", "i", F.col("_y0").alias("y0"))
-    pb = t.members.select("band_mbid", "person_mbid").join(rows, F.col("band_mbid") == F.col("_fm"), "inner")
-    rebuilt = lineage_edges(pb.select("person_mbid", "i", "y0")).select(
-        F.col("src").alias("_s"), F.col("dst").alias("_d"), F.col("shared").alias("expected")
-    )
-    j = t.lineage.join(rebuilt, (t.lineage["src"] == rebuilt["_s"]) & (t.lineage["dst"] == rebuilt["_d"]), "full_outer")
+    placed = t.frieze.select(F.col("mbid").alias("_fm"), "i").join(years, F.col("_fm") == F.col("_bm"))
+    stays = t.members.join(placed, F.col("band_mbid") == F.col("_fm")).select("person_mbid", F.col("i").alias("_s"), F.col("_y0").alias("_began")).distinct()
+    later = stays.select(F.col("person_mbid").alias("_p"), F.col("_s").alias("_d"), F.col("_began").alias("_later"))
+    rebuilt = stays.join(later, (F.col("person_mbid") == F.col("_p")) & (F.col("_began") < F.col("_later"))).groupBy("_s", "_d").agg(
+        F.least(F.count("_p"), F.lit(SMALL_COUNTER_CAP)).cast("short").alias("expected"))
+    j = t.lineage.join(rebuilt, (F.col("src") == F.col("_s")) & (F.col("dst") == F.col("_d")), "full_outer")
     return j.where(~F.col("shared").eqNullSafe(F.col("expected"))).select(
         F.coalesce(F.col("src"), F.col("_s")).alias("src"), F.coalesce(F.col("dst"), F.col("_d")).alias("dst"), "shared", "expected"
     )

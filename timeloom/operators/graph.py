@@ -57,6 +57,16 @@ def member_lineage(members: DataFrame, frieze: DataFrame) -> DataFrame:
     return lineage_edges(pb.select("person_mbid", "i", "y0"))
 
 
+def lineage_neighbours(lineage: DataFrame, frieze: DataFrame) -> DataFrame:
+    """Each lineage edge seen from both ends: i, neighbour, direction of the neighbour (`earlier`
+    or `later`), its name and start year, and the persons shared."""
+    ends = lineage.select(F.inline(F.array(
+        F.struct(F.col("dst").alias("i"), F.col("src").alias("neighbour"), F.lit("earlier").alias("direction"), "shared"),
+        F.struct(F.col("src").alias("i"), F.col("dst").alias("neighbour"), F.lit("later").alias("direction"), "shared"))))
+    named = frieze.select(F.col("i").alias("neighbour"), F.col("name").alias("neighbour_name"), F.col("y0").alias("neighbour_y0"))
+    return ends.join(named, "neighbour").select("i", "neighbour", "direction", "neighbour_name", "neighbour_y0", "shared")
+
+
 def _cut(df: DataFrame, step: int, every: int = 4) -> DataFrame:
     """Truncate the plan of an iterative loop now and then with a reliable checkpoint
     (written to the shared checkpoint folder, so it survives executor loss)."""

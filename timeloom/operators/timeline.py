@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timeloom.operators.genres import band_genre_elements
+from timeloom.functions.text import fold_text, folded
+from timeloom.operators.genres import band_genre_elements, expand_spans
 from timeloom.operators.joins import bounded_broadcast
 from timeloom.operators.ranking import global_row_number, id_prefix
 from timeloom.params import SMALL_COUNTER_CAP
@@ -67,3 +68,33 @@ def frieze_genre_positions(frieze: DataFrame, bands: DataFrame, vocabulary: Data
     positions = bounded_broadcast(vocabulary_positions(vocabulary))
     joined = elements.join(positions, elements["_gm"].eqNullSafe(positions["genre_mbid"]), "inner")
     return joined.select("i", "ord", "genre_pos")
+
+
+def top_bands_in_window(frieze: DataFrame, first: int = 1850, last: int = 1997, years: int = 30, shown: int = 300) -> DataFrame:
+    """For each window of `years` years, the `shown` bands present in it with most albums.
+
+    One row per window_start (first to last) and band: rank (albums descending, then i), i, name,
+    n_albums, and hidden, the number of bands of that window that are not shown.
+
+    A band is in one unbroken range of windows. Of all bands with the same range only the best
+    `shown` can be shown anywhere, so each range is cut to these first and only they are copied to
+    its windows. Both cuts are a row number with an upper limit, which tasks apply to their own
+    rows before the shuffle: no task sorts a whole window.
+    """
+    best = [F.col("n_albums").desc(), F.col("i")]
+    rows = frieze.select("i", "name", "n_albums", F.greatest(F.lit(first), F.col("y0") - (years - 1)).cast("int").alias("lo"),
+                         F.least(F.lit(last), F.col("y1")).cast("int").alias("hi")).where("lo <= hi")
+    counts = expand_spans(rows.groupBy("lo", "hi").agg(F.count(F.lit(1)).alias("n")), []).select(F.col("year").alias("w"), "total")
+    able = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lo", "hi").orderBy(*best))).where(F.col("rank") <= shown)
+    placed = able.select(F.explode(F.sequence("lo", "hi")).alias("window_start"), "i", "name", "n_albums")
+    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("window_start").orderBy(*best))).where(F.col("rank") <= shown)
+    return ranked.join(F.broadcast(counts), F.col("window_start") == F.col("w")).select(  # one row per window
+        "window_start", "rank", "i", "name", "n_albums", F.greatest(F.col("total") - shown, F.lit(0)).alias("hidden"))
+
+
+def name_search(frieze: DataFrame, bands: DataFrame, text: str) -> DataFrame:
+    """Timeline bands whose name contains text, whatever its case and accents: i, name, y0 and
+    main_genre (the first of the band's sorted genres). A NULL name never matches."""
+    found = frieze.where(folded(F.col("name")).contains(fold_text(text))).select("i", F.col("mbid").alias("_m"), "name", "y0")
+    main = bands.select("mbid", F.get("genres", F.lit(0))["name"].alias("main_genre"))
+    return found.join(main, F.col("_m") == F.col("mbid")).select("i", "name", "y0", "main_genre")

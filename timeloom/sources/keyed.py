@@ -21,7 +21,7 @@ VERSIONS_SCHEMA = "version long, name string, bucket int, folder string"
 class KeyedTables:
     """The tables below `path`. Choose `buckets` (fixed for the folder) so that a bucket suits one task."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
         self._pending: list[tuple[str, int, str | None]] = []
 

@@ -35,7 +35,7 @@ TABLE = "records"
 
 
 def upsert_records(spark: SparkSession, source: str, schema: T.StructType, table_dir: str,
-                   max_files_per_trigger: int | None = None, key: str = "id", buckets: int = 64) -> None:
+                   max_files_per_trigger: int | None = None, key: str = "id", buckets: int = 16) -> None:
     """Merge arriving record batches into the keyed table under table_dir.
 
     The stored table holds one row per id after every batch: the one with the greatest
