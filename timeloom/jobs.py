@@ -187,6 +187,15 @@ def genre_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.genre_cooccurrence(_raw(spark, data_dir).raw_artists)
 
 
+def genre_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir).raw_artists
+    return timeline.genre_order(genres.genre_vocabulary(raw), analyses.genre_cooccurrence(raw))
+
+
+def density_cutoff_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.density_cutoff_year(_build(spark, data_dir).density, DEFAULT_PARAMS.dump_year)
+
+
 def approx_genre_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir).raw_artists
     return analyses.approx_genre_persons(graph.band_members(raw), raw)

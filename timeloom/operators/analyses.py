@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from timeloom.operators.albums import has_value
@@ -120,3 +120,43 @@ def approx_genre_persons(members: DataFrame, raw_artists: DataFrame, lg_k: int =
     return per_genre.select(
         "genre_mbid", F.greatest(F.hll_sketch_estimate("sk").cast("double"), F.lit(1.0)).alias("persons")
     )
+
+
+def density_cutoff_year(density: DataFrame, last_year: int, span: int = 30, shortest: int = 3, least_fall: float = 0.2) -> DataFrame:
+    """The last year whose total density is comparable with the years before it.
+
+    Near the present the density falls because recent groups are incompletely described, not
+    because fewer play. The yearly totals of the last `span` years are fitted by one straight line
+    and by two that part after some year, each of at least `shortest` years. The best such year is
+    the cut-off if two lines are clearly better (by the Bayesian information criterion) and the
+    last year lies below the line before the cut-off's end by `least_fall` or more.
+
+    One row: cutoff_year (NULL if all years are comparable), present (total of that year),
+    last_year and last_present. Years without cells count as 0.
+    """
+    spark = density.sparkSession
+    years = spark.range(last_year - span + 1, last_year + 1).select(F.col("id").alias("year"), (F.col("id") - (last_year - span)).cast("double").alias("x"))
+    totals = density.where(F.col("year") > last_year - span).groupBy(F.col("year").alias("_y")).agg(F.sum("present").alias("_t"))
+    series = years.join(totals, F.col("year") == F.col("_y"), "left").select("year", "x", F.coalesce("_t", F.lit(0)).cast("double").alias("t"))
+
+    def error(window: WindowSpec):
+        """Squared error of the straight line through the window's years, and its value at the current year."""
+        n, x, t = F.count("x").over(window), F.sum("x").over(window), F.sum("t").over(window)
+        xx, xt = F.sum(F.col("x") * F.col("x")).over(window) - x * x / n, F.sum(F.col("x") * F.col("t")).over(window) - x * t / n
+        slope = F.when(xx > 0, xt / xx).otherwise(0.0)
+        return F.greatest(F.sum(F.col("t") * F.col("t")).over(window) - t * t / n - slope * xt, F.lit(0.0)), t / n + slope * (F.col("x") - x / n)
+
+    order = Window.orderBy("year")  # `span` rows in all
+    before, after = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1, Window.unboundedFollowing)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rest, level = error(before)
+    fits = series.select("year", "x", "t", (rest + error(after)[0]).alias("two"), error(whole)[0].alias("one"), level.alias("level"),
+                         F.last("t").over(whole).alias("last"), F.avg(F.col("t") * F.col("t")).over(whole).alias("scale"))
+    noise = F.col("scale") * 1e-9 + 1e-9  # a perfect fit has no logarithm
+    better = span * F.log((F.col("one") + noise) / (F.col("two") + noise)) > 3 * F.log(F.lit(span))
+    breaks = fits.where(F.col("x").between(shortest, span - shortest))
+    best = breaks.agg(F.min_by(F.struct("year", "t", (better & (F.col("last") <= (1 - least_fall) * F.col("level"))).alias("ok")),
+                               F.struct("two", "year")).alias("b"), F.first("last").alias("last"))
+    found = F.coalesce(F.col("b.ok"), F.lit(False))
+    return best.select(F.when(found, F.col("b.year")).cast("int").alias("cutoff_year"), F.when(found, F.col("b.t")).cast("long").alias("present"),
+                       F.lit(last_year).alias("last_year"), F.col("last").cast("long").alias("last_present"))

@@ -10,6 +10,7 @@ from timeloom.operators.genres import band_genre_elements, expand_spans
 from timeloom.operators.joins import bounded_broadcast
 from timeloom.operators.ranking import global_row_number, id_prefix
 from timeloom.params import SMALL_COUNTER_CAP
+from timeloom.session import staged
 
 FRIEZE_COLUMNS = ("i", "mbid", "name", "y0", "y1", "ended", "y_end_is_declared", "n_albums")
 
@@ -98,3 +99,41 @@ def name_search(frieze: DataFrame, bands: DataFrame, text: str) -> DataFrame:
     found = frieze.where(folded(F.col("name")).contains(fold_text(text))).select("i", F.col("mbid").alias("_m"), "name", "y0")
     main = bands.select("mbid", F.get("genres", F.lit(0))["name"].alias("main_genre"))
     return found.join(main, F.col("_m") == F.col("mbid")).select("i", "name", "y0", "main_genre")
+
+
+def _places(keys: DataFrame, order: list) -> DataFrame:
+    """(genre_mbid, place): the genres numbered in the given order. One task does it, for a
+    vocabulary is a controlled list that does not grow with the catalogue."""
+    return staged(keys.select("genre_mbid", (F.row_number().over(Window.orderBy(*order, "genre_mbid")) - 1).cast("long").alias("place")), "genre-places")
+
+
+def genre_order(vocabulary: DataFrame, cooccurrence: DataFrame, patience: int = 12) -> DataFrame:
+    """An order of all genres with an id in which genres that share bands stand near each other.
+
+    vocabulary: (genre_mbid, ...); cooccurrence: (genre_a, genre_b, n_bands). The genres with most
+    shared bands start in the middle. Each round moves every genre half-way to the mean place of
+    its neighbours, weighted by the bands shared, and numbers the genres anew. The order with the
+    least mean distance of all rounds is returned, once `patience` rounds have brought nothing
+    better. All sums are of whole numbers and ties go by id, so equal input gives equal places.
+    """
+    links = staged(cooccurrence.select(F.inline(F.array(
+        F.struct(F.col("genre_a").alias("genre_mbid"), F.col("genre_b").alias("other"), "n_bands"),
+        F.struct(F.col("genre_b").alias("genre_mbid"), F.col("genre_a").alias("other"), "n_bands")))), "genre-links")
+    weights = links.groupBy("genre_mbid").agg(F.sum("n_bands").alias("weight"))
+    known = vocabulary.where("genre_mbid IS NOT NULL").select("genre_mbid").distinct()
+    heaviest = _places(known.join(weights, "genre_mbid", "left"), [F.col("weight").desc_nulls_last()])
+    places = _places(heaviest, [F.when(F.col("place") % 2 == 0, F.col("place")).otherwise(-F.col("place"))])
+    best, least, since = places, None, 0
+    while since <= patience:
+        near = places.select(F.col("genre_mbid").alias("other"), F.col("place").alias("other_place"))
+        pulls = links.join(near, "other").join(places, "genre_mbid").groupBy("genre_mbid", "place").agg(
+            F.sum(F.col("n_bands") * F.abs(F.col("place") - F.col("other_place"))).alias("distance"),
+            F.sum(F.col("n_bands") * (F.col("place") + F.col("other_place"))).alias("pull"), F.sum("n_bands").alias("weight"))
+        pulls = staged(pulls, "genre-pulls")
+        distance = pulls.agg(F.sum("distance")).first()[0]
+        if distance is None:
+            break  # no genres share bands: any order will do
+        best, least, since = (places, distance, 0) if least is None or distance < least else (best, least, since + 1)
+        moved = places.join(pulls.select("genre_mbid", "pull", "weight"), "genre_mbid", "left")
+        places = _places(moved, [F.coalesce(F.col("pull") / (2 * F.col("weight")), F.col("place"))])
+    return best.select("genre_mbid", F.col("place").cast("int").alias("position"))
