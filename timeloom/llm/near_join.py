@@ -209,7 +209,11 @@ def near_groups(docs: DataFrame, key: str, text: str, width: int = 4, percent: i
     # Shingles whose holders are all in one component have nothing left to compare.
     placed = tokens.join(merged, F.col("key") == F.col("node"), "left").select(
         "shingle", "key", "n", "place", "band", F.coalesce("component", "key").alias("part"))
-    mixed = placed.groupBy(F.col("shingle").alias("s")).agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q").select("s")
+    holders = [F.count("key").alias("h"), F.bit_xor(F.xxhash64("key")).alias("h1"), F.bit_xor(F.xxhash64(F.lit(1), "key")).alias("h2")]
+    mixed = placed.groupBy(F.col("shingle").alias("s")).agg(F.min("part").alias("p"), F.max("part").alias("q"), *holders,
+                                                            F.min_by("place", "key").alias("first_place")).where("p < q")
+    # The shingles of a passage mostly have the same holders. One of them, the first in every holder's order, brings all pairs together.
+    mixed = mixed.groupBy("h", "h1", "h2").agg(F.min_by("s", "first_place").alias("s")).select("s")
     placed = staged(placed.join(mixed, F.col("shingle") == F.col("s"), "left_semi"), "join-placed")
     pairs = _open_pairs(placed, documents, percent)
     late = _linked(staged(_possible(pairs, documents, percent), "join-pairs"), docs, width, percent)
