@@ -64,6 +64,18 @@ def repeated_lines(docs: DataFrame, run: int, words: int) -> DataFrame:
     return reduce(DataFrame.union, found, _later_copies(suffixes, run)).distinct()
 
 
+def _may_lose_lines(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """rows with `hit`: false only where no line of the document goes.
+
+    The hashes of documents that lose lines set bits in at most 2^20 masks of 64 bits, so what is
+    broadcast has a fixed bound. Documents whose bit is set by another one are told apart later.
+    """
+    cells = gone.select(F.pmod("g", F.lit(1 << 26)).alias("b")).groupBy(F.shiftright("b", 6).alias("cell")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(b % 64 as int)))").alias("mask"))
+    joined = rows.withColumn("bit", F.pmod("doc", F.lit(1 << 26))).join(F.broadcast(cells), F.shiftright("bit", 6) == F.col("cell"), "left")
+    return joined.withColumn("hit", F.coalesce(F.expr("getbit(mask, cast(bit % 64 as int))") == 1, F.lit(False))).drop("bit", "cell", "mask")
+
+
 def delete_repeated_lines(docs: DataFrame, key: str, text: str, run: int = 3, words: int = 50) -> DataFrame:
     """Each row's text without later copies of repeated runs of lines: (key, text, lines, deleted).
 
@@ -77,7 +89,11 @@ def delete_repeated_lines(docs: DataFrame, key: str, text: str, run: int = 3, wo
     named = rows.select("key", F.xxhash64("key", "text").alias("doc"), "text")
     repeated = repeated_lines(named.select(F.col("key").alias("order"), "doc", "text"), run, words)
     gone = staged(repeated.groupBy(F.col("doc").alias("g")).agg(F.collect_set("at").alias("gone")), "line-deletions")
-    joined = named.join(gone, F.col("doc") == F.col("g"), "left")
+    # Only texts that may lose a line are shuffled; all others pass as they are.
+    marked = _may_lose_lines(named, gone)
+    whole = marked.where("not hit").select("key", "text", F.size(lines_of(F.col("text"))).alias("lines"), F.lit(0).alias("deleted"))
+    joined = marked.where("hit").join(gone, F.col("doc") == F.col("g"), "left")
     left = F.filter(lines_of(F.col("text")), lambda line, at: ~F.array_contains("gone", at))
-    return joined.select("key", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-                         F.size(lines_of(F.col("text"))).alias("lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("deleted"))
+    cut = joined.select("key", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
+                        F.size(lines_of(F.col("text"))).alias("lines"), F.coalesce(F.size("gone"), F.lit(0)).alias("deleted"))
+    return whole.union(cut)
