@@ -7,6 +7,8 @@ toxic), `embeddings` (vec_id, embedding).
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,12 @@ def delete_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.delete_repeated_lines(_table(spark, data_dir, "documents"), "doc_id", "text").withColumnRenamed("key", "doc_id")
 
 
-def replace_personal_data(spark: SparkSession, data_dir: str, secret: str = "change-me") -> DataFrame:
-    """Every document with surrogates for personal data; pass a secret of your own."""
-    return pii.replace_personal_data(_table(spark, data_dir, "documents"), "doc_id", "text", secret).withColumnRenamed("key", "doc_id")
+def replace_personal_data(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Every document with surrogates for personal data.
+
+    Pass a secret to get the same surrogates again; without one, each run draws its own.
+    """
+    return pii.replace_personal_data(_table(spark, data_dir, "documents"), "doc_id", "text", secret or token_hex(32)).withColumnRenamed("key", "doc_id")
 
 
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
