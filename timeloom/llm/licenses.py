@@ -129,9 +129,8 @@ class Matcher:
             data = block.encode()
             alone = len(self.plain.compress(data))
             saved = [(alone - len(w.compressor.compress(data)), w) for w in self.wordings]
-            for gain, wording in sorted(saved, key=lambda s: (-s[0], s[1].name)):
-                if gain <= 0:
-                    break
+            # Savings only rank: a short wording in a wide block may save nothing and still stand there.
+            for gain, wording in sorted(saved, key=lambda s: (-s[0], -len(s[1].words), s[1].name)):
                 for start, _, missing in wording.notices(words):
                     line = bisect_right(breaks, places[first + start][0])
                     while line - 1 in telling_lines:
