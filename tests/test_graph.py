@@ -95,6 +95,13 @@ def test_components_and_descendants_match_brute_force(spark):
     assert got == {v: (len(reach(v)), depth(v)) for v in out}
 
 
+def test_descendants_of_a_long_chain_are_counted_in_one_pass(spark):
+    edges = [(k, k + step) for k in range(2000) for step in (1, 2) if k + step < 2000]
+    df = spark.createDataFrame(edges + edges[:9], "src long, dst long")
+    got = {r["i"]: (r["descendants"], r["depth"]) for r in graph.lineage_descendants(spark, df, state_bytes=1 << 15).collect()}
+    assert got == {k: (1999 - k, 1999 - k) for k in range(1999)}
+
+
 def test_frieze_index_is_stable_across_partitionings(spark):
     rows = [artist(uuid_of(k), str(1950 + k % 7), genres=_genre("g")) for k in range(80)]
     b = make_build(spark, rows)
