@@ -1,7 +1,7 @@
 """Find passages of benchmark items in documents, reworded ones included.
 
 Latent semantic retrieval: a randomised singular value decomposition of TF-IDF passages, those
-of documents and the items themselves, gives each word of the benchmark a place in a small
+of all documents and the items themselves, gives each word of the benchmark a place in a small
 space. Passages of every document are compared with every item there by their cosine, unless
 their weight lies mostly in words that the benchmark lacks. These passages start at every 8th
 word. Where a document shares a few successive words with an item, the passage that lines up with
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from timeloom.llm.common import hash_words, in_pieces, mix64, split_words
 from timeloom.llm.toxicity import EDGES
-from timeloom.session import staged
 
 #: Document frequencies are kept by word hash in this many slots.
 SLOTS = 1 << 16
 DIMENSIONS = 256
+#: Of up to this many words, tasks keep a table of all pairs.
+PAIRED = 6000
 #: Words in a block; passages are runs of blocks.
 BLOCK = 8
 #: Longer items are searched in pieces of this many words.
@@ -55,22 +56,79 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(SLOTS)).astype(np.int64)
 
 
-def document_frequency(docs: DataFrame) -> np.ndarray:
-    """In how many documents each word slot occurs, over all documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
-        for batch in in_pieces(batches):
+def _shared_passages(rows: np.ndarray, starts: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """C basis, where C counts how often two words stand in one of the passages that begin at starts."""
+    passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
+    passage, rows = passage[rows >= 0], rows[rows >= 0]
+    total = np.zeros(basis.shape)
+    if len(rows):
+        first = np.flatnonzero(np.diff(passage, prepend=-1))
+        sums = np.add.reduceat(basis[rows], first)
+        order = np.argsort(rows, kind="stable")
+        begin = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        total[rows[order][begin]] = np.add.reduceat(sums[np.searchsorted(passage[first], passage[order])], begin)
+    return total
+
+
+def _count_pairs(pairs: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> None:
+    """Add to pairs, by row and later row, how often two words stand in one of the passages that begin at starts."""
+    passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
+    passage, rows = passage[rows >= 0], rows[rows >= 0]
+    at = np.arange(len(rows))
+    for k in range(4 * BLOCK):
+        at = at[:np.searchsorted(at, len(rows) - k)]
+        at = at[passage[at] == passage[at + k]]
+        # A word meets itself once and each other word from both sides.
+        np.add.at(pairs.reshape(-1), rows[at] * len(pairs) + rows[at + k], pairs.dtype.type(2 if k else 1))
+
+
+def corpus_counts(docs: DataFrame, words: np.ndarray, basis: np.ndarray, piece: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+    """Over all documents: in how many each word slot occurs, and C basis for the counts C of how
+    often two of the sorted words share a passage.
+
+    The basis holds small whole numbers, so the sums are exact in any order. They are added up
+    in pieces by many tasks; one total reaches the driver. Tasks count the pairs of up to
+    PAIRED words first, which is faster, and multiply with the basis once.
+    """
+    paired = len(words) if len(words) <= PAIRED else 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shared, pairs = np.zeros(SLOTS), np.zeros(basis.shape), np.zeros((paired, paired), np.int32)
+        for batch in in_pieces(batches, 200):
             offsets, hashes = _hashed(batch.column(1))
             slots = _slots(hashes)
             for s, e in zip(offsets[:-1], offsets[1:]):
-                total[np.unique(slots[s:e])] += 1
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
-
-    out = np.zeros(SLOTS)
-    for r in docs.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():  # SLOTS rows at most
-        out[r["slot"]] = r["n"]
-    return out
+                held[np.unique(slots[s:e])] += 1
+            starts = np.concatenate([np.arange(s, e, 4 * BLOCK) for s, e in zip(offsets[:-1], offsets[1:])]).astype(np.int64)
+            if paired:
+                _count_pairs(pairs, _rows_of(words, hashes), starts)
+            else:
+                shared += _shared_passages(_rows_of(words, hashes), starts, basis)
+        for at in range(0, paired, 512):
+            strip = slice(at, at + 512)
+            shared[strip] = (pairs[strip].astype(float) + pairs[:, strip].T) @ basis.astype(float) / 2
+        total = np.concatenate([held, shared.ravel()])
+        for at in range(0, len(total), piece):
+            yield pa.record_batch([pa.array([at]), pa.array([total[at:at + piece].tobytes()])], ["at", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[at] = sums.get(at, 0) + np.frombuffer(part.as_buffer())
+        for at, part in sums.items():
+            yield pa.record_batch([pa.array([at]), pa.array([part.tobytes()])], ["at", "sums"])
+
+    total = np.zeros(SLOTS + basis.size)
+    for r in docs.mapInArrow(count, "at long, sums binary").repartition("at").mapInArrow(add, "at long, sums binary").collect():
+        total[r["at"]:r["at"] + piece] = np.frombuffer(r["sums"])
+    return total[:SLOTS], total[SLOTS:].reshape(basis.shape)
+
+
+def _rows_of(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Row in words of each hash, or -1."""
+    at = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+    return np.where(words[at] == hashes, at, -1)
 
 
 class Vocabulary(NamedTuple):
@@ -79,48 +137,27 @@ class Vocabulary(NamedTuple):
 
     def weigh(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row in words or -1, TF-IDF weight) of each word."""
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1), self.idf[_slots(hashes)]
+        return _rows_of(self.words, hashes), self.idf[_slots(hashes)]
 
 
-def _multiplied(basis: np.ndarray, rows: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """M'M basis for the matrix M of passages that begin at starts."""
-    passage = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(rows))))
-    own = rows >= 0
-    passage, rows, weights = passage[own], rows[own], weights[own]
-    total = np.zeros_like(basis)
-    for d in range(basis.shape[1]):
-        values = np.bincount(passage, weights=weights * basis[rows, d], minlength=len(starts))
-        total[:, d] = np.bincount(rows, weights=weights * values[passage], minlength=len(basis))
-    return total
+def first_basis(items: list[Item], words: np.ndarray) -> np.ndarray:
+    """Random signs by word and dimension, larger for words that few items have."""
+    held = np.bincount(np.concatenate([np.unique(_rows_of(words, i.words)) for i in items]), minlength=len(words))
+    size = min(DIMENSIONS, len(words))
+    signs = np.random.default_rng(7).integers(0, 2, (len(words), size)) * 2 - 1
+    return (signs * (1 + np.log2(len(items) / held).round())[:, None]).astype(np.float32)
 
 
-def latent_space(sample: DataFrame, items: list[Item], vocabulary: Vocabulary, passes: int = 2) -> np.ndarray:
+def latent_space(shared: np.ndarray, basis: np.ndarray, items: list[Item], vocabulary: Vocabulary) -> np.ndarray:
     """Place of each word of the vocabulary: leading right singular vectors of TF-IDF passages.
 
-    The passages of the sample and the items weigh the same in sum. Each pass multiplies the
-    passage matrix and its transpose with the current basis, in the tasks of the sample.
+    The passages of all documents (shared, see `corpus_counts`) and the items weigh the same in sum.
     """
-    size = min(DIMENSIONS, len(vocabulary.words))
-    basis = np.random.default_rng(7).standard_normal((len(vocabulary.words), size))
-    own = vocabulary.weigh(np.concatenate([i.words for i in items]))
     starts = np.cumsum([0, *[len(i.words) for i in items[:-1]]])
-    for _ in range(passes):
-        basis = np.linalg.qr(basis)[0]
-
-        def run(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in in_pieces(batches, 500):
-                offsets, hashes = _hashed(batch.column(1))
-                if len(hashes):
-                    total += _multiplied(basis, *vocabulary.weigh(hashes), np.concatenate(
-                        [np.arange(s, e, 4 * BLOCK) for s, e in zip(offsets[:-1], offsets[1:])]).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
-
-        found = sum(np.frombuffer(r["total"]).reshape(basis.shape) for r in sample.mapInArrow(run, "total binary").toLocalIterator())
-        items_part = _multiplied(basis, *own, starts)
-        basis = items_part / np.linalg.norm(items_part) + found / max(float(np.linalg.norm(found)), 1e-9)
-    return np.linalg.qr(basis)[0].astype(np.float32)
+    rows, _ = vocabulary.weigh(np.concatenate([i.words for i in items]))
+    weights = vocabulary.idf[_slots(vocabulary.words)][:, None]
+    parts = [weights * x for x in (shared, _shared_passages(rows, starts, basis))]
+    return np.linalg.qr(sum(x / max(float(np.linalg.norm(x)), 1e-9) for x in parts))[0].astype(np.float32)
 
 
 def common_subsequence(masks: dict[int, int], length: int, words: list[int]) -> int:
@@ -152,29 +189,29 @@ def _items(benchmark: DataFrame) -> list[Item]:
 
 
 def find_benchmark(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item_key: str, item_text: str,
-                   cosine: float = 0.6, overlap: float = 0.7, answer_overlap: float = 0.6, fit_documents: int = 2000,
-                   block_items: int = 1000) -> DataFrame:
+                   cosine: float = 0.6, overlap: float = 0.7, answer_overlap: float = 0.6, block_items: int = 1000) -> DataFrame:
     """Documents that hold a benchmark item: (key, item, at, cosine, overlap), best place of each pair.
 
-    overlap is the share of the item's words found in order near word `at`. Word counts cover all
-    documents; the latent space is fitted on about `fit_documents` of them, picked by a hash; every
-    passage of every document is searched. The benchmark is read in blocks of about `block_items`.
+    overlap is the share of the item's words found in order near word `at`. Word counts and the
+    latent space follow from all documents, and every passage of every document is searched. The
+    benchmark is read in blocks of about `block_items`.
     Items and texts without words, nulls included, match nothing; rows that repeat a key are
     reported under it once.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     benchmark = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
     total = docs.count()
-    idf = np.log((1 + total) / (1 + document_frequency(docs))) ** 2  # squared, so that rare words decide
-    sample = staged(docs.where(F.pmod(F.xxhash64("key"), F.lit(max(1, total // fit_documents))) == 0).coalesce(8), "latent-sample")
     kind = docs.schema["key"].dataType.simpleString()
     found = docs.sparkSession.createDataFrame([], f"key {kind}, item long, at long, cosine double, overlap double")
     blocks = max(1, -(-benchmark.count() // block_items))
     for b in range(blocks):
         items = _items(benchmark.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == b))
         if items:
-            vocabulary = Vocabulary(np.unique(np.concatenate([i.words for i in items])), idf)
-            found = found.union(_search(docs, items, vocabulary, latent_space(sample, items, vocabulary), cosine, overlap, answer_overlap))
+            words = np.unique(np.concatenate([i.words for i in items]))
+            basis = first_basis(items, words)
+            held, shared = corpus_counts(docs, words, basis)
+            vocabulary = Vocabulary(words, np.log((1 + total) / (1 + held)) ** 2)  # squared, so that rare words decide
+            found = found.union(_search(docs, items, vocabulary, latent_space(shared, basis, items, vocabulary), cosine, overlap, answer_overlap))
     best = F.max(F.struct("overlap", "cosine", (-F.col("at")).alias("before")))
     return found.groupBy("key", "item").agg(best.alias("b")).select("key", "item", (-F.col("b.before")).alias("at"), "b.cosine", "b.overlap")
 
