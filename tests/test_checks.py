@@ -121,3 +121,16 @@ def test_faults_of_the_build_do_not_reach_the_checks(spark, monkeypatch):
     monkeypatch.setattr(graph, "lineage_edges", lambda *args: edges(*args).where("false"))
     lost = checks.Tables.from_build(make_build(spark, [*rows, artist(uuid_of(3), "1970", genres=_g("own"), members=[("p", None, None)])], rels))
     assert _count(lost, "lineage_mismatch") == 1
+
+
+def test_checks_broadcast_small_tables_only(spark, monkeypatch):
+    name, limits = "spark.sql.autoBroadcastJoinThreshold", []
+    usual = spark.conf.get(name)
+
+    def noted(t, c):
+        limits.append(int(spark.conf.get(name)))
+        return t.bands.limit(0)
+
+    monkeypatch.setattr(checks, "CHECKS", {"noted": noted})
+    assert checks.validate(checks.Tables.from_build(make_build(spark, [artist(uuid_of(1), "1990")]))).count() == 0
+    assert limits == [1 << 20] and spark.conf.get(name) == usual
