@@ -44,3 +44,18 @@ def test_batches_in_any_order_equal_a_full_build(spark, data_root, folder):
     after = {n: set(tables.read(n, s).inputFiles()) for n, s in refresh.SCHEMAS.items()}
     assert len(after["bands"] - before["bands"]) == 1 and after["releases"] == before["releases"] and after["cells"] == before["cells"]
     assert refresh.current_tables(tables, p)["bands"].where("name = 'New name'").count() == 1
+
+
+def test_the_state_grows_with_memberships_not_with_pairs_of_bands(spark):
+    member = "struct<type:string,begin:string,end:string,artist:struct<id:string>>"
+    bands = spark.range(60).selectExpr(
+        "printf('00000000-0000-4000-8000-%012d', id) AS id", "concat('band ', id) AS name", "'Group' AS type", "timestamp '2026-01-01' AS last_updated",
+        "named_struct('begin', string(1900 + id), 'end', string(null), 'ended', false) AS life_span", "string(null) AS country",
+        "named_struct('name', string(null)) AS begin_area", "array(named_struct('id', 'g', 'name', 'rock', 'count', 1)) AS genres",
+        f"array(cast(named_struct('t', 'member of band', 'b', null, 'e', null, 'a', named_struct('id', 'drummer')) AS {member})) AS relations")
+    releases = spark.sql("SELECT '' AS id, '' AS title, '' AS first_release_date, array('') AS secondary_types, array(named_struct('artist', named_struct('id', ''))) "
+                         "AS artist_credit, '' AS primary_type, timestamp '2026-01-01' AS last_updated").limit(0)
+    tables = KeyedTables(spark, tempfile.mkdtemp(prefix="state-"), buckets=2)
+    refresh.refresh(tables, bands, releases, records.read_corrections(spark, None))
+    assert refresh.current_tables(tables)["lineage"].count() == 60 * 59 / 2
+    assert max(tables.read(n, s).count() for n, s in refresh.SCHEMAS.items() if n != "cells") == 60

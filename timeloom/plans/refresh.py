@@ -9,22 +9,23 @@ it is. Only buckets with affected rows are read and written.
     evidence              per artist and year: albums of their own, credits, shared credits
     bands                 the published row, its members and its credit counts
     genres, cells         sums over bands per genre name, and per genre and year
-    people, links         dated bands per person, and the persons that two dated bands share
+    people                dated bands per person
 
 Bands, albums and members are read off the state as they are. The timeline's index shifts with
-every band that joins it, so the timeline is ranked anew from the band rows and the stored links
-are given its indices.
+every band that joins it, so the timeline is ranked anew from the band rows. Its links follow from
+the bands of each person: a person with many bands links all pairs of them, so the pairs are
+counted when they are read and never stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timeloom.functions.arrays import sort_genres
 from timeloom.operators import albums as alb
 from timeloom.operators import dates, genres, graph, lifespan, timeline
-from timeloom.params import BAND_TYPES, DEFAULT_PARAMS, SMALL_COUNTER_CAP, BuildParams
+from timeloom.params import BAND_TYPES, DEFAULT_PARAMS, BuildParams
 from timeloom.session import staged
 from timeloom.sources.keyed import KeyedTables
 from timeloom.sources.records import artist_projection, latest_records, release_projection
@@ -41,32 +42,38 @@ SCHEMAS = {
              f"y_presence_end int, members {MEMBERS}, n_albums bigint, credits bigint, multi bigint",
     "genres": "genre_mbid string, name string, bands bigint, credits bigint, multi bigint",
     "cells": "genre_mbid string, year int, present bigint",
-    "people": "person string, band string, y0 int",
-    "links": "band string, y0 int, other string, other_y0 int, shared bigint",
+    "people": "person string, band string",
 }
 
 
-def _newer(tables: KeyedTables, name: str, batch: DataFrame) -> DataFrame:
-    """Rows of the batch that are later than the stored version of their id, with it as `stored`."""
-    latest = staged(latest_records(batch, "mbid"), f"batch-{name}")
-    known = tables.read(name, SCHEMAS[name], latest.select("mbid"))
-    known = known.select(F.col("mbid").alias("_id"), F.struct(*known.columns).alias("stored"))
+def _newer(tables: KeyedTables, name: str, batch: DataFrame, needed: list[str]) -> DataFrame:
+    """Rows of the batch that are later than the stored version of their id, with its needed columns as `stored`."""
+    latest = latest_records(batch, "mbid")
+    known = tables.read(name, SCHEMAS[name], batch.select("mbid"))
+    known = known.select(F.col("mbid").alias("_id"), F.struct(*needed, "last_updated").alias("stored"))
     joined = latest.join(known, F.col("mbid") == F.col("_id"), "left").drop("_id")
     return staged(joined.where(F.col("stored").isNull() | (F.col("last_updated") > F.col("stored.last_updated"))), f"newer-{name}")
 
 
-def _replace(tables: KeyedTables, name: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
-    """Put rows in the place of all stored rows of the given keys."""
-    gone = keys.select(F.col(keys.columns[0]).alias("_gone")).distinct()
-    tables.update(name, SCHEMAS[name], key, keys, lambda old: old.join(gone, old[key] == gone["_gone"], "left_anti").unionByName(rows.select(old.columns)))
+def _replace(tables: KeyedTables, name: str, key: str, rows: DataFrame, gone: DataFrame | None = None) -> None:
+    """Put rows in the place of all stored rows of their keys and of the keys in gone (one column named as the key)."""
+    def change(old: DataFrame) -> DataFrame:
+        parts = old.withColumn("_age", F.lit(2)).unionByName(rows.select(*old.columns, F.lit(0).alias("_age")))
+        if gone is not None:
+            parts = parts.unionByName(gone.withColumn("_age", F.lit(1)), allowMissingColumns=True)
+        youngest = F.min("_age").over(Window.partitionBy("_bucket", key))
+        return tables.dealt(parts, key).withColumn("_youngest", youngest).where("_age = 0 OR _age = 2 AND _youngest = 2")
+
+    keys = rows.select(key)
+    tables.update(name, SCHEMAS[name], key, keys if gone is None else keys.unionByName(gone), change)
 
 
 def _add(tables: KeyedTables, name: str, by: list[str], change: DataFrame) -> None:
     """Add a table of changes to stored sums; rows whose sums are all 0 go."""
     sums = [c for c in change.columns if c not in by]
     change = staged(change.groupBy(*by).agg(*[F.sum(c).alias(c) for c in sums]).where(" OR ".join(f"{c} != 0" for c in sums)), f"change-{name}")
-    tables.update(name, SCHEMAS[name], by[0], change.select(by[0]), lambda old: old.unionByName(change.select(old.columns)).groupBy(*by).agg(
-        *[F.sum(c).alias(c) for c in sums]).where(" OR ".join(f"{c} != 0" for c in sums)))
+    tables.update(name, SCHEMAS[name], by[0], change.select(by[0]), lambda old: tables.dealt(old.unionByName(change.select(old.columns)), by[0]).groupBy(
+        "_bucket", *by).agg(*[F.sum(c).alias(c) for c in sums]).where(" OR ".join(f"{c} != 0" for c in sums)))
 
 
 def _signed(new: DataFrame, old: DataFrame, sums: list[str]) -> DataFrame:
@@ -106,28 +113,16 @@ def _cells(bands: DataFrame, p: BuildParams) -> DataFrame:
 def _people(bands: DataFrame) -> DataFrame:
     """Members of the groups that have a start year; only these can be on the timeline."""
     dated = bands.where((F.col("type") == "Group") & F.col("y0").isNotNull())
-    return dated.select(F.explode("members.mbid").alias("person"), F.col("mbid").alias("band"), "y0").where("person IS NOT NULL").distinct()
+    return dated.select(F.explode("members.mbid").alias("person"), F.col("mbid").alias("band")).where("person IS NOT NULL").distinct()
 
 
-def _update_links(tables: KeyedTables, affected: DataFrame, old: DataFrame, new: DataFrame) -> None:
-    """Recount the shared persons of every pair with an affected band. Each pair is stored from both ends."""
+def _update_people(tables: KeyedTables, affected: DataFrame, old: DataFrame, new: DataFrame) -> None:
+    """Give the members of affected bands, former ones included, their present bands."""
     before, after = _people(old), staged(_people(new), "new-people")
     persons = before.select("person").unionByName(after.select("person")).distinct()
     gone = affected.select(F.col("mbid").alias("_gone"))
-    known = tables.read("people", SCHEMAS["people"], persons)
-    others = staged(known.join(persons, "person", "left_semi").join(gone, F.col("band") == F.col("_gone"), "left_anti").unionByName(after), "people")
     tables.update("people", SCHEMAS["people"], "person", persons, lambda stored: stored.join(
         gone, F.col("band") == F.col("_gone"), "left_anti").unionByName(after))
-    found = after.join(others.select("person", F.col("band").alias("other"), F.col("y0").alias("other_y0")), "person").where("y0 != other_y0").groupBy(
-        "band", "y0", "other", "other_y0").agg(F.count(F.lit(1)).alias("shared"))
-    mirrored = found.select(F.col("other").alias("band"), F.col("other_y0").alias("y0"), F.col("band").alias("other"), F.col("y0").alias("other_y0"), "shared")
-    found = staged(found.unionByName(mirrored).distinct(), "links")
-    stored = tables.read("links", SCHEMAS["links"], affected)
-    partners = stored.join(gone, F.col("band") == F.col("_gone"), "left_semi").select(F.col("other").alias("band"))
-    touched = affected.select(F.col("mbid").alias("band")).unionByName(partners).unionByName(found.select("band")).distinct()
-    left = [F.col(end) == F.col("_gone") for end in ("band", "other")]
-    tables.update("links", SCHEMAS["links"], "band", touched, lambda links: links.join(gone, left[0], "left_anti").join(
-        gone, left[1], "left_anti").unionByName(found))
 
 
 def refresh(tables: KeyedTables, artist_records: DataFrame, release_group_records: DataFrame, corrections: DataFrame,
@@ -138,14 +133,14 @@ def refresh(tables: KeyedTables, artist_records: DataFrame, release_group_record
     counts, so a batch that is run again after a stop changes nothing. The first batch builds the
     state. Corrections and parameters belong to a state; other ones need a fresh folder.
     """
-    artists = _newer(tables, "artists", artist_projection(artist_records))
-    releases = _newer(tables, "releases", release_projection(release_group_records))
+    artists = _newer(tables, "artists", artist_projection(artist_records), [])
+    releases = _newer(tables, "releases", release_projection(release_group_records), ["date", "secondary", "artists", "primary_type"])
     sums = ["albums", "credits", "multi"]
-    evidence = staged(_signed(_credits(releases.drop("stored"), p), _credits(releases.where("stored IS NOT NULL").select("stored.*"), p), sums),
+    evidence = staged(_signed(_credits(releases.drop("stored"), p), _credits(releases.where("stored IS NOT NULL").select("mbid", "title", "stored.*"), p), sums),
                       "evidence")
     affected = staged(artists.select("mbid").unionByName(evidence.select(F.col("artist").alias("mbid"))).distinct(), "affected")
-    _replace(tables, "artists", "mbid", artists.select("mbid"), artists)
-    _replace(tables, "releases", "mbid", releases.select("mbid"), releases)
+    _replace(tables, "artists", "mbid", artists)
+    _replace(tables, "releases", "mbid", releases)
     _add(tables, "evidence", ["artist", "y"], evidence)
 
     ids = affected.withColumnRenamed("mbid", "_id")
@@ -155,10 +150,10 @@ def refresh(tables: KeyedTables, artist_records: DataFrame, release_group_record
                             corrections, p), "new-bands")
     stored = tables.read("bands", SCHEMAS["bands"], affected)
     old = staged(stored.join(ids, F.col("mbid") == F.col("_id"), "left_semi"), "old-bands")
-    _replace(tables, "bands", "mbid", affected, new)
+    _replace(tables, "bands", "mbid", new, old.select("mbid"))
     _add(tables, "genres", ["genre_mbid", "name"], _signed(_genre_sums(new), _genre_sums(old), ["bands", "credits", "multi"]))
     _add(tables, "cells", ["genre_mbid", "year"], _signed(_cells(new, p), _cells(old, p), ["present"]))
-    _update_links(tables, affected, old, new)
+    _update_people(tables, affected, old, new)
     tables.commit()
 
 
@@ -173,9 +168,7 @@ def current_tables(tables: KeyedTables, p: BuildParams = DEFAULT_PARAMS) -> dict
     eligible = genres.eligible_genres(genre_table)
     cells = tables.read("cells", SCHEMAS["cells"])
     frieze = staged(timeline.frieze_timeline(bands, eligible, bands), "frieze")
-    places = [frieze.select(F.col("mbid").alias(f"_{end}"), F.col("i").alias(end)) for end in ("src", "dst")]
-    links = tables.read("links", SCHEMAS["links"]).where("y0 < other_y0")
-    lineage = links.join(places[0], F.col("band") == F.col("_src")).join(places[1], F.col("other") == F.col("_dst"))
+    people = tables.read("people", SCHEMAS["people"]).withColumnsRenamed({"person": "person_mbid", "band": "band_mbid"})
     releases = tables.read("releases", SCHEMAS["releases"]).where(F.col("primary_type") == "Album")
     return {
         "bands": bands.select(*lifespan.BANDS_COLUMNS),
@@ -185,5 +178,5 @@ def current_tables(tables: KeyedTables, p: BuildParams = DEFAULT_PARAMS) -> dict
             "genre_mbid", F.col("year").cast("long").alias("year"), "present"),
         "members": graph.band_members(bands),
         "frieze": frieze,
-        "lineage": lineage.select("src", "dst", F.least("shared", F.lit(SMALL_COUNTER_CAP)).cast("short").alias("shared")),
+        "lineage": graph.member_lineage(people, frieze),
     }

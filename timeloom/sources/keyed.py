@@ -49,17 +49,24 @@ class KeyedTables:
         if keys is not None:
             current = current.join(keys.select(self.bucket_of(keys.columns[0]).alias("bucket")).distinct(), "bucket")
         folders = [r["folder"] for r in current.where("folder IS NOT NULL").collect()]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.createDataFrame([], schema).where(F.lit(False))  # seen to be empty, so that joins with it are left out
+
+    def dealt(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows shuffled by their bucket, named `_bucket`. Grouping by `_bucket` and the key then takes no further shuffle."""
+        return rows.withColumn("_bucket", self.bucket_of(key)).repartition("_bucket")
 
     def update(self, name: str, schema: T.StructType | str, key: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the buckets that hold `keys` by change(their rows), at the next commit."""
+        """Replace the buckets that hold `keys` by change(their rows), at the next commit. Rows that come back `dealt` stay so."""
         touched = {r[0] for r in keys.select(self.bucket_of(keys.columns[0])).distinct().collect()}
         if not touched:
             return
         old = self.read(name, schema, keys)
         folder = f"{self.path}/data/{name}-{uuid.uuid4().hex}"
-        rows = change(old).select(*old.columns, self.bucket_of(key).alias("_bucket"))
-        rows.repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+        rows = change(old)
+        rows = rows if "_bucket" in rows.columns else self.dealt(rows, key)
+        rows.select(*old.columns, "_bucket").write.partitionBy("_bucket").parquet(folder)
         filled = {r[0] for r in self.spark.read.schema("_bucket int").parquet(folder).distinct().collect()}
         self._pending += [(name, b, f"{folder}/_bucket={b}" if b in filled else None) for b in sorted(touched | filled)]
 
