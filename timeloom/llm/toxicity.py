@@ -110,24 +110,23 @@ def _train(examples: DataFrame) -> tuple[dict[str, float], float]:
         "words", F.explode(F.array(F.struct(F.lit(1.0).alias("y"), F.col("p").alias("w")),
                                    F.struct(F.lit(0.0).alias("y"), (1 - F.col("p")).alias("w")))).alias("o")).select("words", "o.y", "o.w").where("w > 0.001")
     vectors = CountVectorizer(inputCol="words", outputCol="features", minDF=3, vocabSize=1 << 16, binary=True).fit(examples)
-    model = LogisticRegression(labelCol="y", weightCol="w", regParam=1e-4, elasticNetParam=0.5, maxIter=50, standardization=False).fit(vectors.transform(soft))
+    model = LogisticRegression(labelCol="y", weightCol="w", regParam=1e-4, elasticNetParam=0.5, maxIter=50, standardization=False).fit(
+        # Every task sends a table of coefficients in each iteration, so there are only as many as run at once.
+        vectors.transform(soft).select("features", "y", "w").coalesce(spark.sparkContext.defaultParallelism))
     coefficients = model.coefficients.toArray()
     return {w: float(c) for w, c in zip(vectors.vocabulary, coefficients) if c}, float(model.intercept)
 
 
-def score_toxicity(docs: DataFrame, key: str, text: str, labels: DataFrame, most_examples: int = 20_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, key: str, text: str, labels: DataFrame) -> DataFrame:
     """Probability that each text is toxic: (key, score), one row per input row.
 
-    labels: (key, label 0 or 1) to learn from. Of the labelled documents, `most_examples` about,
-    picked by a hash of the key, train the model; all texts are scored whole. Null and empty
-    texts get the score of a text without any known word. If fewer than four examples carry one of
-    the labels, nothing can be learnt and all scores are 0.
+    labels: (key, label 0 or 1) to learn from. All labelled documents train the model, and all
+    texts are scored whole. Null and empty texts get the score of a text without any known word.
+    If fewer than four examples carry one of the labels, nothing can be learnt and all scores are 0.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     labels = labels.select(F.col(labels.columns[0]).alias("l"), F.col(labels.columns[1]).cast("int").alias("label")).where("label in (0, 1)")
-    one_in = max(1, labels.count() // most_examples)
-    picked = labels.where(F.pmod(F.xxhash64("l"), F.lit(one_in)) == 0)
-    examples = staged(_words(docs.join(bounded_broadcast(picked), F.col("key") == F.col("l"))), "toxicity-examples")
+    examples = staged(_words(docs.join(bounded_broadcast(labels), F.col("key") == F.col("l"))), "toxicity-examples")
     kinds = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     if min(kinds.get(0, 0), kinds.get(1, 0)) < 4:
         return docs.select("key", F.lit(0.0).alias("score"))
