@@ -150,8 +150,10 @@ def replace_personal_data(docs: DataFrame, key: str, text: str, secret: str) ->
     if not secret:
         raise ValueError("surrogates need a secret")
     rows = docs.select(F.col(key).alias("key"), text_of(F.col(text)).alias("text")).withColumn("doc", F.xxhash64("key", "text"))
-    found = rows.select("doc", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).where(F.size("found") > 0)
-    mentions = found.select("doc", F.posexplode("found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))
+    # Stored with what was found, so that texts without a mention are never shuffled.
+    texts = staged(rows.withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0))), "pii-texts")
+    holders, others = texts.where(F.size("found") > 0), texts.where(F.size("found") == 0)
+    mentions = holders.select("doc", F.posexplode("found").alias("at", "entity")).withColumn("kind", _kind(F.col("entity")))
     parts = staged(mentions.select("doc", "at", "entity", F.posexplode(_parts(F.col("kind"), F.col("entity"))).alias("nth", "part"))
                    .select("doc", "at", "entity", "nth", "part.kind", "part.identity"), "pii-mentions")
     chosen = surrogates(parts.select("kind", "identity").distinct(), secret).select(F.col("kind").alias("k"), F.col("identity").alias("i"), "surrogate")
@@ -168,6 +170,5 @@ def replace_personal_data(docs: DataFrame, key: str, text: str, secret: str) ->
     by_doc = by_doc.join(names, F.col("d") == F.col("n"), "left")
     pieces = F.zip_with(F.split("text", ANY, -1), "new", lambda piece, m: F.concat(
         F.when(F.col("names").isNull(), piece).otherwise(_rename(piece, F.col("names"))), F.coalesce(m["new"], F.lit(""))))
-    return rows.join(by_doc, F.col("doc") == F.col("d"), "left").select(
-        "key", F.when(F.col("new").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")).alias("text"),
-        F.coalesce(F.size("new"), F.lit(0)).alias("replaced"))
+    replaced = holders.join(by_doc, F.col("doc") == F.col("d")).select("key", F.array_join(pieces, "").alias("text"), F.size("new").alias("replaced"))
+    return replaced.unionByName(others.select("key", "text", F.lit(0).alias("replaced")))
