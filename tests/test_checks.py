@@ -133,4 +133,25 @@ def test_checks_broadcast_small_tables_only(spark, monkeypatch):
 
     monkeypatch.setattr(checks, "CHECKS", {"noted": noted})
     assert checks.validate(checks.Tables.from_build(make_build(spark, [artist(uuid_of(1), "1990")]))).count() == 0
-    assert limits == [1 << 20] and spark.conf.get(name) == usual
+    assert limits == [1 << 16] and spark.conf.get(name) == usual
+
+
+@pytest.mark.parametrize("session, inside", [("10m", "65536"), ("1kb", "1kb"), ("-1", "-1")])
+def test_checks_and_the_tables_they_read_lower_an_explicit_broadcast_limit(spark, monkeypatch, session, inside):
+    name, limits = "spark.sql.autoBroadcastJoinThreshold", {}
+    built = make_build(spark, [artist(uuid_of(1), "1990")])
+
+    class Noted:
+        def __getattr__(self, table):
+            limits[table] = spark.conf.get(name)
+            return getattr(built, table)
+
+    monkeypatch.setattr(checks, "CHECKS", {"duplicate_band": checks.duplicate_band})
+    spark.conf.set(name, session)
+    try:
+        assert checks.validate(checks.Tables.from_build(Noted())).count() == 0
+        assert spark.conf.get(name) == session
+    finally:
+        spark.conf.unset(name)
+    del limits["corrections"]  # read as it is, without a join
+    assert len(limits) == 10 and set(limits.values()) == {inside}
